@@ -73,8 +73,10 @@ MODEL_MEASURES = tuple(
 PICK_STAT_COLUMNS = FEATURE_GROUPS["historical_performance"] + FEATURE_GROUPS["pick_frequency"]
 # The 55 model features in training order.
 MODEL_FEATURES = FEATURE_GROUPS["encoded_picks"] + PICK_STAT_COLUMNS + MODEL_MEASURES
+# Early objectives in the order recent form reports them.
+FORM_EARLY_OBJECTIVES = ("firstdragon", "firstbaron", "firsttower", "firstmidtower", "turretplates")
 # Means kept per team as recent form: the 40 measures, the early objectives and the pick statistics.
-RECENT_FORM_COLUMNS = MODEL_MEASURES + EARLY_OBJECTIVES + PICK_STAT_COLUMNS
+RECENT_FORM_COLUMNS = MODEL_MEASURES + FORM_EARLY_OBJECTIVES + PICK_STAT_COLUMNS
 
 # Model families in declaration order; ties in model choice go to the earlier one.
 MODEL_FAMILIES = ("boosted_trees", "mlp", "random_forest")

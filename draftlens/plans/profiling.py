@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.constants import PLAYER_ONLY_COLUMNS, SPARSE_COLUMNS
 from draftlens.operators import profile
-from draftlens.operators.curate import fill_time_stats
+from draftlens.operators import curate as cur
 from draftlens.functions.columns import minute_columns
 from draftlens.operators.drafts import pick_occurrences
 from draftlens.session import work_path
@@ -40,7 +40,7 @@ def missing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Nulls left in every minute statistic after the time-based zero fill."""
     raw = match_rows(spark, root)
     cols = [c for c, _ in minute_columns(raw.columns)]
-    return profile.missing_audit(fill_time_stats(major_team_games(raw)), cols)
+    return profile.missing_audit(cur.fill_time_stats(major_team_games(raw)), cols)
 
 
 def value_distribution(spark: SparkSession, root: str, column: str = "split") -> DataFrame:
