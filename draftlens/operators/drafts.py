@@ -160,15 +160,27 @@ def leak_free_pick_stats(history: DataFrame, order: Sequence[str] = ("date", "ga
     per_row = occ.groupBy(*keys, "teamname", "champion", *own, "result").agg(
         F.count(F.lit(1)).alias("n"), F.first("_picks").alias("_picks")
     )
+    # Running totals split by month: offsets from a small (team, champion, month) table,
+    # then a running sum within each month, so no task holds a whole (team, champion) series.
+    per_row = per_row.withColumn("_b", F.coalesce(F.substring(F.col("date"), 1, 7), F.lit("~")))
+    totals = per_row.groupBy("teamname", "champion", "_b").agg(
+        F.sum("n").alias("_bn"), F.sum(F.col("n") * F.col("result")).alias("_bw")
+    )
+    before = Window.partitionBy("teamname", "champion").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "teamname", "champion", "_b",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_og"),
+        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_ow"),
+    )
     w = (
-        Window.partitionBy("teamname", "champion")
+        Window.partitionBy("teamname", "champion", "_b")
         .orderBy(*[F.col(c).asc_nulls_last() for c in order], *[F.col(k) for k in keys if k not in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    prior = per_row.select(
+    prior = per_row.join(offsets, ["teamname", "champion", "_b"]).select(
         *keys, "teamname", "champion", "_picks",
-        F.coalesce(F.sum("n").over(w), F.lit(0)).alias("g"),
-        F.coalesce(F.sum(F.col("n") * F.col("result")).over(w), F.lit(0)).alias("w"),
+        (F.col("_og") + F.coalesce(F.sum("n").over(w), F.lit(0))).alias("g"),
+        (F.col("_ow") + F.coalesce(F.sum(F.col("n") * F.col("result")).over(w), F.lit(0))).alias("w"),
     )
     folded = prior.groupBy(*keys, "teamname").agg(
         F.first("_picks").alias("_picks"),

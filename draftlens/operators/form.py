@@ -84,18 +84,49 @@ def team_scorecard(form: DataFrame) -> DataFrame:
     )
 
 
+def time_bucket(date: str = "date") -> Column:
+    """Calendar month of the date text; rows without a date go to a last bucket."""
+    return F.coalesce(F.substring(F.col(date), 1, 7), F.lit("~"))
+
+
+def oldest_first(*partition: str) -> Window:
+    return Window.partitionBy(*partition).orderBy(
+        F.col("date").asc_nulls_last(), F.col("gameid").asc(), F.col("side").asc()
+    )
+
+
 def leak_free_recent_form(history: DataFrame, columns: Sequence[str], n: int = RECENT_N) -> DataFrame:
     """Each row's mean of the team's previous ``n`` games, the row itself excluded.
 
-    Rows are ordered oldest first by date (nulls last), then gameid.
+    Rows are ordered oldest first by date (nulls last), then gameid. A team's
+    history is cut into monthly buckets so no task holds a whole team: each
+    row gets its global position from bucket offsets (a small table of
+    teams x months), and the last ``n`` rows of every bucket are carried into
+    the buckets that need them, so each bucket's sliding window sees exactly
+    the ``n`` rows before each of its rows.
     """
-    w = (
-        Window.partitionBy("teamname")
-        .orderBy(F.col("date").asc_nulls_last(), F.col("gameid").asc())
-        .rowsBetween(-n, -1)
-    )
-    return history.select(
-        "gameid", "side", "teamname",
+    rows = history.select(
+        "gameid", "side", "teamname", "date", *[F.col(c).cast("double").alias(c) for c in columns]
+    ).withColumn("_b", time_bucket())
+    rows = rows.withColumn("_local", F.row_number().over(oldest_first("teamname", "_b")))
+    counts = rows.groupBy("teamname", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("teamname").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    placed = rows.join(offsets, ["teamname", "_b"]).withColumn("_pos", F.col("_offset") + F.col("_local"))
+    tails = placed.where(F.col("_n") - F.col("_local") < n).alias("t")
+    later = offsets.select(F.col("teamname").alias("_team"), F.col("_b").alias("_into"),
+                           F.col("_offset").alias("_into_offset")).alias("o")
+    carried = tails.join(
+        later,
+        (F.col("t.teamname") == F.col("o._team")) & (F.col("o._into") > F.col("t._b"))
+        & (F.col("t._pos") > F.col("o._into_offset") - n),
+    ).select(*[F.col(f"t.{c}") for c in ("gameid", "side", "teamname", "date", *columns, "_pos")],
+             F.col("o._into").alias("_b"), F.lit(True).alias("_carried"))
+    own = placed.select("gameid", "side", "teamname", "date", *columns, "_pos", "_b", F.lit(False).alias("_carried"))
+    w = Window.partitionBy("teamname", "_b").orderBy("_pos").rowsBetween(-n, -1)
+    out = own.unionByName(carried).select(
+        "gameid", "side", "teamname", "_carried",
         F.count(F.lit(1)).over(w).cast("int").alias("games_used"),
-        *[F.avg(F.col(c).cast("double")).over(w).alias(c) for c in columns],
+        *[F.avg(c).over(w).alias(c) for c in columns],
     )
+    return out.where(~F.col("_carried")).drop("_carried")

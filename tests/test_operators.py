@@ -176,3 +176,20 @@ def test_recent_games_break_date_ties_by_gameid_and_put_null_dates_last(spark):
     df = spark.createDataFrame(rows, "teamname string, gameid string, side string, date string")
     ranked = {r["rank"]: r.gameid for r in form.recent_games(df, 10).collect()}
     assert len(ranked) == 10 and ranked[1] == "g9" and "g12" not in ranked.values()
+
+
+def test_csv_round_trip_keeps_text_patch_and_nulls(spark, tmp_path):
+    from draftlens.sources.files import csv_scan, csv_sink, snake_case
+
+    # a made-up export with pandas-style index column, spaced names and NaN
+    src = tmp_path / "export.csv"
+    src.write_text(',gameid,team kpm,dragons (type unknown),patch,kills\n0,G1,0.5,NaN,14.10,3\n1,G2,,2.0,14.1,\n')
+    df = csv_scan(spark, str(src))
+    assert df.columns == ["gameid", "team_kpm", "dragons_type_unknown", "patch", "kills"]
+    rows = {r.gameid: r for r in df.collect()}
+    assert rows["G1"].patch == "14.10" and rows["G2"].patch == "14.1"
+    assert rows["G1"].dragons_type_unknown is None and rows["G2"].team_kpm is None
+    out = csv_sink(df, str(tmp_path / "out"))
+    again = csv_scan(spark, out)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, df.collect()))
+    assert snake_case("earned gpm") == "earned_gpm"
