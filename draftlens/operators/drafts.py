@@ -86,21 +86,21 @@ def champion_winrate_grains(history: DataFrame) -> DataFrame:
 
 
 def attach_pick_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add ``winrate_pickN`` and ``count_pickN`` from a (teamname, champion) lookup; 0 on a miss."""
-    out = df
-    lookup = stats.select("teamname", "champion", "winrate", "games")
-    for n in PICK_SLOTS:
-        side = lookup.select(
-            F.col("teamname").alias("_t"), F.col("champion").alias("_c"),
-            F.col("winrate").alias(f"_w{n}"), F.col("games").alias(f"_g{n}"),
-        )
-        out = out.join(side, (F.col("teamname") == F.col("_t")) & (F.col(f"pick{n}") == F.col("_c")), "left").drop(
-            "_t", "_c"
-        )
-    return out.withColumns(
-        {f"winrate_pick{n}": F.coalesce(F.col(f"_w{n}"), F.lit(0.0)) for n in PICK_SLOTS}
-        | {f"count_pick{n}": F.coalesce(F.col(f"_g{n}"), F.lit(0)).cast("bigint") for n in PICK_SLOTS}
-    ).drop(*[f"_w{n}" for n in PICK_SLOTS], *[f"_g{n}" for n in PICK_SLOTS])
+    """Add ``winrate_pickN`` and ``count_pickN`` from a (teamname, champion) lookup; 0 on a miss.
+
+    The lookup is folded into one map per team (bounded by the champion pool),
+    so the game rows take a single join, broadcast when small, and five map reads.
+    """
+    per_team = stats.groupBy("teamname").agg(
+        F.map_from_entries(F.collect_list(F.struct("champion", F.struct("winrate", "games")))).alias("_stats")
+    )
+    joined = df.join(per_team, "teamname", "left")
+    hit = {n: F.col("_stats")[F.col(f"pick{n}")] for n in PICK_SLOTS}
+    return joined.withColumns(
+        {f"winrate_pick{n}": F.coalesce(hit[n]["winrate"], F.lit(0.0)) for n in PICK_SLOTS}
+        | {f"count_pick{n}": F.coalesce(hit[n]["games"], F.lit(0)).cast("bigint") for n in PICK_SLOTS}
+    ).drop("_stats").select(*df.columns, *[f"winrate_pick{n}" for n in PICK_SLOTS],
+                            *[f"count_pick{n}" for n in PICK_SLOTS])
 
 
 def champion_catalog(history: DataFrame) -> DataFrame:

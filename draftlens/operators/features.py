@@ -9,7 +9,6 @@ shifted by the bucket's offset, read from a small table of bucket counts
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -138,14 +137,19 @@ def feature_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def encode_features(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``pickN_encoded`` from the per-slot vocabulary; a null or unknown pick gets a null code."""
-    out = df
-    for n in PICK_SLOTS:
-        codes = vocabulary.where(F.col("slot") == n).select(
-            F.col("champion").alias(f"_c{n}"), F.col("code").alias(f"pick{n}_encoded")
-        )
-        out = out.join(codes, F.col(f"pick{n}") == F.col(f"_c{n}"), "left").drop(f"_c{n}")
-    return out
+    """Add ``pickN_encoded`` from the per-slot vocabulary; a null or unknown pick gets a null code.
+
+    The vocabulary is bounded by slots x champion pool; it is folded into one
+    row of per-slot maps and joined once (a broadcast of a single row).
+    """
+    maps = vocabulary.groupBy().agg(*[
+        F.map_from_entries(F.collect_list(F.when(F.col("slot") == n, F.struct("champion", "code")))).alias(f"_v{n}")
+        for n in PICK_SLOTS
+    ])
+    joined = df.crossJoin(F.broadcast(maps))  # one row of maps, attached to every game row
+    return joined.withColumns(
+        {f"pick{n}_encoded": F.col(f"_v{n}")[F.col(f"pick{n}")].cast("int") for n in PICK_SLOTS}
+    ).drop(*[f"_v{n}" for n in PICK_SLOTS])
 
 
 def feature_matrix(training: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = ROW_KEY,
@@ -160,6 +164,3 @@ def feature_matrix(training: DataFrame, vocabulary: DataFrame, keys: Sequence[st
         F.col(label).cast("int").alias(label),
     )
 
-
-def log2_buckets(n: int) -> int:
-    return max(1, int(math.ceil(math.log2(max(2, n)))))

@@ -13,9 +13,18 @@ def lck_history(spark: SparkSession, root: str) -> DataFrame:
     return history(match_rows(spark, root))
 
 
-def history_with_pick_stats(spark: SparkSession, root: str) -> DataFrame:
+def materialized_history(spark: SparkSession, root: str) -> DataFrame:
+    """History team games written once to the checkpoint folder.
+
+    Jobs that derive several lookups from history read this copy instead of
+    deduplicating the raw export once per lookup.
+    """
+    return lck_history(spark, root).checkpoint(eager=True)
+
+
+def history_with_pick_stats(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """History rows with each pick's team win rate and game count attached."""
-    rows = lck_history(spark, root)
+    rows = lck_history(spark, root) if rows is None else rows
     return ops.attach_pick_stats(rows, ops.team_champion_stats(rows))
 
 
@@ -71,7 +80,7 @@ def leak_free_pick_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Reasons that block scoring each proposed match."""
-    rows = lck_history(spark, root)
+    rows = materialized_history(spark, root)
     return req.validate_requests(match_requests(spark, root), rows, ops.encode_picks(rows))
 
 
@@ -82,7 +91,8 @@ def draft_history_features(spark: SparkSession, root: str) -> DataFrame:
 
 def draft_champion_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per requested pick, games and win rates at the four champion grains."""
-    return req.draft_champion_stats(match_requests(spark, root), ops.champion_winrate_grains(lck_history(spark, root)))
+    grains = ops.champion_winrate_grains(lck_history(spark, root)).checkpoint(eager=True)
+    return req.draft_champion_stats(match_requests(spark, root), grains)
 
 
 def draft_key_factors(spark: SparkSession, root: str) -> DataFrame:
