@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from draftlens.functions.columns import any_null, is_draft_column, minute_marker
 
 
-def _q(name: str) -> str:
+def quoted(name: str) -> str:
+    """The name quoted for use in a column expression (names may hold spaces or dots)."""
     return f"`{name}`"
 
 
@@ -25,7 +26,7 @@ def null_count_row(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     columns = list(columns if columns is not None else df.columns)
     return df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(_q(c)).isNull()).alias(c) for c in columns],
+        *[F.count_if(F.col(quoted(c)).isNull()).alias(c) for c in columns],
     )
 
 
@@ -33,7 +34,7 @@ def null_counts_long(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """``(column_name, missing_count, _rows)``: one row per column, zeros included."""
     columns = list(columns if columns is not None else df.columns)
     wide = null_count_row(df, columns)
-    return wide.unpivot(["_rows"], [_q(c) for c in columns], "column_name", "missing_count")
+    return wide.unpivot(["_rows"], [quoted(c) for c in columns], "column_name", "missing_count")
 
 
 def _percent(count: str, total: str) -> F.Column:
@@ -106,8 +107,8 @@ def column_roles(spark: SparkSession, columns: Iterable[str]) -> DataFrame:
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
     """Count per value with percent of non-null rows (2 decimals, half to even); nulls as a percent of all rows."""
-    totals = df.agg(F.count(F.lit(1)).alias("_all"), F.count(F.col(_q(column))).alias("_nonnull"))
-    counts = df.groupBy(F.col(_q(column)).alias("value")).agg(F.count(F.lit(1)).alias("count"))
+    totals = df.agg(F.count(F.lit(1)).alias("_all"), F.count(F.col(quoted(column))).alias("_nonnull"))
+    counts = df.groupBy(F.col(quoted(column)).alias("value")).agg(F.count(F.lit(1)).alias("count"))
     joined = counts.crossJoin(F.broadcast(totals))
     share = F.when(
         F.col("value").isNull(), F.try_divide(F.lit(100.0) * F.col("count"), F.col("_all"))
@@ -119,7 +120,7 @@ def value_distribution(df: DataFrame, column: str) -> DataFrame:
 
 def rows_with_nulls(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Rows holding a null in any of ``columns``, projected to ``keep``."""
-    return df.where(any_null([_q(c) for c in columns])).select(*keep)
+    return df.where(any_null([quoted(c) for c in columns])).select(*keep)
 
 
 def profile_tables(df: DataFrame, spark: SparkSession, source_columns: Sequence[str] | None = None,
@@ -140,7 +141,7 @@ def profile_tables(df: DataFrame, spark: SparkSession, source_columns: Sequence[
             F.struct(F.lit("columns").alias("item"), F.col("columns").alias("value")),
         )).alias("kv"),
     ).select("report", "kv.item", "kv.value")
-    dtypes = dtype_summary(spark, source.select(*[_q(c) for c in cols])).select(
+    dtypes = dtype_summary(spark, source.select(*[quoted(c) for c in cols])).select(
         "data_type", "type_columns"
     ).distinct().select(
         F.lit("dtype").alias("report"), F.col("data_type").alias("item"), F.col("type_columns").alias("value")

@@ -150,13 +150,19 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
 
 
 class SearchResult:
-    def __init__(self, best: DataFrame, scores: DataFrame, fitted: dict[str, mo.FittedModel]):
-        self.best, self.scores, self.fitted = best, scores, fitted
+    """Best candidate per family, every fold score, the refitted winners and results of extra tasks."""
+
+    def __init__(self, best: DataFrame, scores: DataFrame, fitted: dict[str, mo.FittedModel], extra: list = ()):
+        self.best, self.scores, self.fitted, self.extra = best, scores, fitted, list(extra)
 
 
 def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping] = QUICK_GRIDS, k: int = 5,
-           seed: int = SEED, parallelism: int = PARALLELISM) -> SearchResult:
-    """Exhaustive k-fold search per family over its grid, by mean fold accuracy; the best is refitted."""
+           seed: int = SEED, parallelism: int = PARALLELISM, extra_tasks: Sequence = ()) -> SearchResult:
+    """Exhaustive k-fold search per family over its grid, by mean fold accuracy; the best is refitted.
+
+    ``extra_tasks`` (other independent fits) share the same pool; their
+    results are kept on ``SearchResult.extra``.
+    """
     path = work_path(spark, "grid_search")
     fo.stratified_folds(data.train.drop("subset"), k, "result", seed).write.mode("overwrite").parquet(path)
     folded = spark.read.parquet(path)
@@ -173,11 +179,13 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
 
     tasks = [lambda a=fam, b=c, d=f: task(a, b, d)
              for fam in candidates for c in range(len(candidates[fam])) for f in range(k)]
-    results = mo.run_parallel(tasks, parallelism)
+    outcome = mo.run_parallel([*tasks, *extra_tasks], parallelism)
+    results, extra = outcome[:len(tasks)], outcome[len(tasks):]
     per = {}
     for fam, c, f, acc in results:
         per.setdefault((fam, c), []).append(acc)
     best_rows, fitted, score_rows = [], {}, []
+    winners = {}
     for fam in candidates:
         means = []
         for c in range(len(candidates[fam])):
@@ -185,11 +193,14 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
             mean = None if any(a is None for a in accs) else sum(accs) / len(accs)
             means.append((c, mean))
         valid_means = [(c, m) for c, m in means if m is not None]
-        if not valid_means:
-            continue
-        best_c, best_mean = max(valid_means, key=lambda cm: (cm[1], -cm[0]))
-        params = {**candidates[fam][best_c], "seed": seed}
-        model = mo.fit(fam, params, data.train)
+        if valid_means:
+            winners[fam] = max(valid_means, key=lambda cm: (cm[1], -cm[0]))
+    refits = mo.run_parallel(
+        [lambda fam=fam: mo.fit(fam, {**candidates[fam][winners[fam][0]], "seed": seed}, data.train) for fam in winners],
+        parallelism,
+    )
+    for fam, model in zip(winners, refits):
+        best_c, best_mean = winners[fam]
         fitted[fam] = model
         best_rows.append((fam, mo.params_as_rows(candidates[fam][best_c]), best_mean, model.accuracy(data.test)))
     for fam, c, f, acc in results:
@@ -202,7 +213,7 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
         score_rows,
         "model string, candidate int, params array<struct<name:string,value:string>>, fold int, accuracy double",
     )
-    return SearchResult(best, scores, fitted)
+    return SearchResult(best, scores, fitted, extra)
 
 
 def grid_search(spark: SparkSession, root: str, grids: Mapping[str, Mapping] = QUICK_GRIDS) -> DataFrame:
@@ -233,9 +244,9 @@ def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Map
     """
     out = out or work_path(spark, "training_run")
     data = modeling_data(spark, root)
-    base = mo.run_parallel([lambda f=f: fit_family(data, f) for f in MODEL_FAMILIES], min(parallelism, 3))
-    baseline = {f: r[2] for f, r in zip(MODEL_FAMILIES, base)}
-    result = search(spark, data, grids, parallelism=parallelism)
+    result = search(spark, data, grids, parallelism=parallelism,
+                    extra_tasks=[lambda f=f: fit_family(data, f) for f in MODEL_FAMILIES])
+    baseline = {f: r[2] for f, r in zip(MODEL_FAMILIES, result.extra)}
     best = {r["model"]: r for r in result.best.collect()}
     rows = []
     for f in MODEL_FAMILIES:
