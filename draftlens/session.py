@@ -42,15 +42,23 @@ def get_spark(app_name: str = "draftlens", master: str | None = None, partitions
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables of this application."""
+    """The shared folder for checkpoints and written tables.
+
+    It is the folder named by ``spark.checkpoint.dir``, so tables written by
+    one application (a saved bundle, say) are found by the next. Without the
+    setting, the context's own checkpoint folder is used, or a new local
+    folder is made and set once.
+    """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="draftlens-checkpoints-")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-checkpoints-"))
     return sc.getCheckpointDir()
 
 
