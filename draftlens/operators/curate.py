@@ -102,6 +102,23 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.drop(*empty_columns(df))
 
 
+def sparse_columns(df: DataFrame, threshold: float = 70.0, columns: Sequence[str] | None = None) -> list[str]:
+    """Columns more than ``threshold`` percent null (strictly); an empty table has none.
+
+    Decided from one aggregate row of null counts.
+    """
+    columns = list(columns if columns is not None else df.columns)
+    row = null_count_row(df, columns).first()
+    rows = row["_rows"]
+    if not rows:
+        return []
+    return [c for c in columns if 100.0 * row[c] / rows > threshold]
+
+
+def drop_sparse_columns(df: DataFrame, threshold: float = 70.0) -> DataFrame:
+    return df.drop(*sparse_columns(df, threshold))
+
+
 def latest_corrections(fixes: DataFrame, keys: Sequence[str] = ("gameid", "teamname")) -> DataFrame:
     """The correction with the highest ``fix_id`` per key."""
     return latest_versions(fixes, keys=keys, version="fix_id")

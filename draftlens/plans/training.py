@@ -219,8 +219,8 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
 def grid_search(spark: SparkSession, root: str, grids: Mapping[str, Mapping] = QUICK_GRIDS) -> DataFrame:
     """Per family: best grid parameters, their mean fold accuracy and the refitted test accuracy.
 
-    ``FULL_GRIDS`` holds the exhaustive grids; the default is the small
-    routine grid, since the full one needs 5,895 fits.
+    ``FULL_GRIDS`` holds the stated grids (143 candidates, 715 fold fits);
+    the default is the small routine grid drawn from their values.
     """
     return search(spark, modeling_data(spark, root), grids).best
 

@@ -193,3 +193,13 @@ def test_csv_round_trip_keeps_text_patch_and_nulls(spark, tmp_path):
     again = csv_scan(spark, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, df.collect()))
     assert snake_case("earned gpm") == "earned_gpm"
+
+
+def test_sparse_and_empty_columns(spark):
+    df = spark.createDataFrame(
+        [(1, None, None, 1.0), (2, None, 1.0, None), (3, None, None, 2.0), (4, None, None, 3.0)],
+        "k int, empty double, sparse double, some double")
+    assert curate.empty_columns(df) == ["empty"]
+    assert curate.sparse_columns(df) == ["empty", "sparse"]
+    assert curate.drop_sparse_columns(df).columns == ["k", "some"]
+    assert curate.empty_columns(df.where("k > 10")) == []

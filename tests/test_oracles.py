@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from draftlens.plans import curation, drafts, evaluation, features, form, profiling
+from draftlens.plans import curation, drafts, evaluation, features, form, profiling, refresh
 from draftlens.plans.sql import load_oracles
 from tests.oracle import assert_same, duck
 
-MODULES = (profiling, curation, drafts, form, features, evaluation)
+MODULES = (profiling, curation, drafts, form, features, evaluation, refresh)
 ORDERED = {"preview"}
 
 
