@@ -32,7 +32,7 @@ def select_column_group(df: DataFrame, group: str | None = None, label: str = "r
 
 
 def hashed_rank(df: DataFrame, keys: Sequence[str], groups: Sequence[str] = (), seed: int = SEED,
-                bucket_bits: int = 10) -> DataFrame:
+                bucket_bits: int = 12) -> DataFrame:
     """Add ``_rank`` (0-based, within ``groups``) and ``_size`` (rows in the group) under a seeded hash order.
 
     The order depends only on key values and the seed, so the same data gives
