@@ -28,7 +28,7 @@ from draftlens.functions.constants import (
     REDUNDANT_COLUMNS,
     SPARSE_COLUMNS,
 )
-from draftlens.operators.profile import null_count_row
+from draftlens.operators.profile import null_counts
 from draftlens.sources.tables import latest_versions
 
 DEFAULT_FILLS: Mapping[str, object] = {"split": "None", "void_grubs": 0.0, "opp_void_grubs": 0.0}
@@ -88,14 +88,13 @@ def drop_columns(df: DataFrame, names: Iterable[str] | str) -> DataFrame:
 def empty_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
     """Columns that are entirely null; an empty table drops nothing.
 
-    One aggregate row reaches the driver; it decides the curated schema.
+    One small row per column reaches the driver; it decides the curated schema.
     """
     columns = list(columns if columns is not None else df.columns)
-    row = null_count_row(df, columns).first()
-    rows = row["_rows"]
+    rows, nulls = null_counts(df, columns)
     if not rows:
         return []
-    return [c for c in columns if row[c] == rows]
+    return [c for c in columns if nulls[c] == rows]
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:
@@ -108,11 +107,10 @@ def sparse_columns(df: DataFrame, threshold: float = 70.0, columns: Sequence[str
     Decided from one aggregate row of null counts.
     """
     columns = list(columns if columns is not None else df.columns)
-    row = null_count_row(df, columns).first()
-    rows = row["_rows"]
+    rows, nulls = null_counts(df, columns)
     if not rows:
         return []
-    return [c for c in columns if 100.0 * row[c] / rows > threshold]
+    return [c for c in columns if 100.0 * nulls[c] / rows > threshold]
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = 70.0) -> DataFrame:

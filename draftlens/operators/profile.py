@@ -1,9 +1,10 @@
 """Null profiles, sizes, types and value shares of a table.
 
-Every null statistic comes from one aggregate pass: a single row holding the
-row count and one ``count_if(isNull)`` per column, which is then unpivoted.
-A table of any size therefore costs one scan with map-side partial counts,
-and only that one row is shuffled.
+Every null statistic comes from one pass: each row is stacked into
+``(column_name, is_null)`` pairs and summed per column name. Partial
+aggregation keeps at most one row per column and map task, so a table of any
+size shuffles a few hundred rows; the column list is joined back so columns
+without nulls, and empty tables, still get their rows.
 """
 
 from __future__ import annotations
@@ -30,11 +31,31 @@ def null_count_row(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_counts_long(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, missing_count, _rows)``: one row per column, zeros included."""
     columns = list(columns if columns is not None else df.columns)
-    wide = null_count_row(df, columns)
-    return wide.unpivot(["_rows"], [quoted(c) for c in columns], "column_name", "missing_count")
+    pairs = ", ".join(f"{_literal(c)}, cast({quoted(c)} is null as bigint)" for c in columns)
+    stacked = df.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, _null)")
+    counts = stacked.groupBy("column_name").agg(
+        F.sum("_null").alias("missing_count"), F.count(F.lit(1)).alias("_rows")
+    )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    return names.join(counts, "column_name", "left").select(
+        "column_name",
+        F.coalesce("missing_count", F.lit(0)).cast("bigint").alias("missing_count"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("_rows"),
+    )
+
+
+def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
+    """(rows, nulls per column), collected: at most one small row per column reaches the driver."""
+    rows = null_counts_long(df, columns).collect()
+    total = max((r["_rows"] for r in rows), default=0)
+    return total, {r["column_name"]: r["missing_count"] for r in rows}
 
 
 def _percent(count: str, total: str) -> F.Column:
