@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from draftlens.functions.columns import minute_columns
 from draftlens.functions.constants import DRAFT_COLUMNS
