@@ -54,11 +54,26 @@ def in_leagues(leagues=MAJOR_LEAGUES) -> Column:
     return F.col("league").isin(list(leagues))
 
 
+def team_games_in(raw: DataFrame, leagues) -> DataFrame:
+    """Team games whose newest version belongs to one of ``leagues``.
+
+    Only rows of those leagues are deduplicated (the league filter reaches the
+    Parquet scan), and a row is kept only if it is also the key's newest
+    version over all leagues, read from a narrow aggregate of
+    (key, ingested_at). This equals filtering ``team_games`` by league,
+    without shuffling the wide rows of other leagues.
+    """
+    team = raw.where(F.col("position") == "team")
+    newest = team.groupBy(*TEAM_KEY).agg(F.max("ingested_at").alias("_newest"))
+    chosen = latest_versions(team.where(in_leagues(leagues)))
+    return chosen.join(newest, list(TEAM_KEY)).where(F.col("ingested_at") == F.col("_newest")).drop("_newest")
+
+
 def major_team_games(raw: DataFrame, leagues=MAJOR_LEAGUES) -> DataFrame:
     """Team games of the major leagues (exact league codes)."""
-    return team_games(raw).where(in_leagues(leagues))
+    return team_games_in(raw, leagues)
 
 
 def history(raw: DataFrame, league: str = HISTORY_LEAGUE) -> DataFrame:
     """Team games of the history league, the base of champion statistics and form."""
-    return team_games(raw).where(F.col("league") == league)
+    return team_games_in(raw, [league])

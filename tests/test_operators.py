@@ -203,3 +203,20 @@ def test_sparse_and_empty_columns(spark):
     assert curate.sparse_columns(df) == ["empty", "sparse"]
     assert curate.drop_sparse_columns(df).columns == ["k", "some"]
     assert curate.empty_columns(df.where("k > 10")) == []
+
+
+def test_league_views_follow_the_newest_version(spark):
+    import datetime as dt
+
+    from draftlens.sources.tables import history, major_team_games, team_games
+
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    cols = "gameid string, participantid int, position string, league string, teamname string, ingested_at timestamp_ntz"
+    # made up: g1 was first filed under LCK, then resent under a minor league; g2 moved the other way
+    rows = [("g1", 100, "team", "LCK", "A", t0), ("g1", 100, "team", "KVL", "A", t1),
+            ("g2", 200, "team", "KVL", "B", t0), ("g2", 200, "team", "LCK", "B", t1),
+            ("g3", 100, "team", "LCK", "C", t0), ("g3", 1, "top", "LCK", "C", t0)]
+    raw = spark.createDataFrame(rows, cols)
+    assert sorted(r.gameid for r in history(raw).collect()) == ["g2", "g3"]
+    assert sorted(r.gameid for r in major_team_games(raw).collect()) == ["g2", "g3"]
+    assert team_games(raw).count() == 3
