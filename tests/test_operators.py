@@ -220,3 +220,18 @@ def test_league_views_follow_the_newest_version(spark):
     assert sorted(r.gameid for r in history(raw).collect()) == ["g2", "g3"]
     assert sorted(r.gameid for r in major_team_games(raw).collect()) == ["g2", "g3"]
     assert team_games(raw).count() == 3
+
+
+def test_column_selection_helpers(spark):
+    from draftlens.functions.columns import select_by_pattern
+    from draftlens.functions.constants import MODEL_FEATURES
+
+    names = ["gameid", "goldat10", "csdiffat25", "ban1", "pick5", "picks_total", "kills"]
+    assert select_by_pattern(names, contains=("at10", "at15", "at20", "at25")) == ["goldat10", "csdiffat25"]
+    assert select_by_pattern(names, prefixes=("ban", "pick")) == ["ban1", "pick5", "picks_total"]
+    df = spark.createDataFrame([(1.0, 2.0, 1, "x", "y")], "kills double, deaths double, result int, teamkills string, url string")
+    assert features.select_column_group(df, "overall_performance").columns == ["kills", "deaths", "result"]
+    assert features.select_column_group(df, "no such group").columns == ["kills", "deaths", "result"]
+    assert curate.drop_columns(df, "redundant").columns == ["kills", "deaths", "result", "url"]
+    assert curate.drop_columns(df, ["url", "not_there"]).columns == ["kills", "deaths", "result", "teamkills"]
+    assert len(MODEL_FEATURES) == 55 and len(set(MODEL_FEATURES)) == 55
