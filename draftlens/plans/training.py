@@ -32,13 +32,26 @@ CURVE_FRACTIONS = tuple(round(0.1 * i, 1) for i in range(1, 11))
 PARALLELISM = 8
 
 _MODELING_CACHE: dict[tuple[int, str], str] = {}
+# Fits and their scores within this process, keyed by the written modeling table, the rows used, the family
+# and its parameters. Fits are seeded and read a fixed table, so a repeated fit would give the same model.
+_RESULTS: dict[tuple, object] = {}
+
+
+def _params_key(params: Mapping) -> tuple:
+    return tuple(sorted((k, str(v)) for k, v in params.items()))
+
+
+def memo(key: tuple, compute):
+    if key not in _RESULTS:
+        _RESULTS[key] = compute()
+    return _RESULTS[key]
 
 
 class ModelingData:
     """Complete feature rows with their train/test subset, and how many rows were dropped for nulls."""
 
-    def __init__(self, rows: DataFrame, total: int, dropped: int):
-        self.rows, self.total, self.dropped = rows, total, dropped
+    def __init__(self, rows: DataFrame, total: int, dropped: int, path: str = ""):
+        self.rows, self.total, self.dropped, self.path = rows, total, dropped, path
 
     @property
     def train(self) -> DataFrame:
@@ -68,13 +81,18 @@ def modeling_data(spark: SparkSession, root: str, test_size: float = 0.2, seed:
             "overwrite").parquet(f"{path}/dropped_report")
         _MODELING_CACHE[key] = path
     report = spark.read.parquet(f"{path}/dropped_report").first()
-    return ModelingData(spark.read.parquet(f"{path}/rows"), report["rows"], report["dropped_for_nulls"])
+    return ModelingData(spark.read.parquet(f"{path}/rows"), report["rows"], report["dropped_for_nulls"], path)
 
 
 def fit_family(data: ModelingData, family: str, params: Mapping | None = None) -> tuple[mo.FittedModel, float, float]:
+    """Fit on the training subset; (model, train accuracy, test accuracy)."""
     params = dict(BASE_PARAMS[family] if params is None else params)
-    fitted = mo.fit(family, params, data.train)
-    return fitted, fitted.accuracy(data.train), fitted.accuracy(data.test)
+
+    def compute():
+        fitted = mo.fit(family, params, data.train)
+        return fitted, fitted.accuracy(data.train), fitted.accuracy(data.test)
+
+    return memo((data.path, "train", family, _params_key(params)), compute)
 
 
 def _accuracy_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -130,12 +148,16 @@ def learning_curve_scores(spark: SparkSession, data: ModelingData, families: Seq
         n = int(math.floor(frac * sizes[f] + 1e-9))
         subset = pools[f].where(F.col("_rank") < n).drop("_rank", "_size", "fold")
         valid = folded.where(F.col("fold") == f).drop("fold")
-        try:
-            fitted = mo.fit(family, BASE_PARAMS[family], subset)
-            return (family, n, f, fitted.accuracy(subset), fitted.accuracy(valid))
-        except Exception:
-            # too few rows (or a single class) at this size: the fit is reported as failed
-            return (family, n, f, None, None)
+
+        def compute():
+            try:
+                fitted = mo.fit(family, BASE_PARAMS[family], subset)
+                return (family, n, f, fitted.accuracy(subset), fitted.accuracy(valid))
+            except Exception:
+                # too few rows (or a single class) at this size: the fit is reported as failed
+                return (family, n, f, None, None)
+
+        return memo((data.path, "curve", k, seed, f, n, family, _params_key(BASE_PARAMS[family])), compute)
 
     tasks = [lambda a=fam, b=f, c=fr: task(a, b, c) for fam in families for f in range(k) for fr in fractions]
     results = mo.run_parallel(tasks, parallelism)
@@ -172,10 +194,14 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
         params = {**candidates[family][c], "seed": seed}
         train = folded.where(F.col("fold") != f).drop("fold")
         valid = folded.where(F.col("fold") == f).drop("fold")
-        try:
-            return (family, c, f, mo.fit(family, params, train).accuracy(valid))
-        except Exception:
-            return (family, c, f, None)
+
+        def compute():
+            try:
+                return mo.fit(family, params, train).accuracy(valid)
+            except Exception:
+                return None
+
+        return (family, c, f, memo((data.path, "cv", k, seed, f, family, _params_key(params)), compute))
 
     tasks = [lambda a=fam, b=c, d=f: task(a, b, d)
              for fam in candidates for c in range(len(candidates[fam])) for f in range(k)]
@@ -196,13 +222,13 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
         if valid_means:
             winners[fam] = max(valid_means, key=lambda cm: (cm[1], -cm[0]))
     refits = mo.run_parallel(
-        [lambda fam=fam: mo.fit(fam, {**candidates[fam][winners[fam][0]], "seed": seed}, data.train) for fam in winners],
+        [lambda fam=fam: fit_family(data, fam, {**candidates[fam][winners[fam][0]], "seed": seed}) for fam in winners],
         parallelism,
     )
-    for fam, model in zip(winners, refits):
+    for fam, (model, _, test_accuracy) in zip(winners, refits):
         best_c, best_mean = winners[fam]
         fitted[fam] = model
-        best_rows.append((fam, mo.params_as_rows(candidates[fam][best_c]), best_mean, model.accuracy(data.test)))
+        best_rows.append((fam, mo.params_as_rows(candidates[fam][best_c]), best_mean, test_accuracy))
     for fam, c, f, acc in results:
         score_rows.append((fam, c, mo.params_as_rows(candidates[fam][c]), f, acc))
     best = spark.createDataFrame(
