@@ -7,8 +7,8 @@ in arrival order. ``foreachBatch`` keeps, under one state folder:
   (gameid, participantid), merged in place by touched bucket;
 * ``stats_deltas``: per batch, +1/-1 pick occurrences per (team, champion) of
   history rows that arrived or were replaced, so statistics are a sum;
-* ``null_deltas``: per batch, the same signed counts of nulls per column of
-  major-league team games;
+* ``null_deltas``: per batch, the same signed counts of rows and nulls per
+  column of major-league team games, in long form;
 * ``recent``: each history team's newest ten rows (a table of teams x 10).
 
 Late rows are never dropped: there is no watermark, and a row's place is
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from draftlens.functions.constants import HISTORY_LEAGUE, MAJOR_LEAGUES, PICK_COLUMNS, RECENT_FORM_COLUMNS
 from draftlens.operators import drafts as dr
 from draftlens.operators import form as fm
-from draftlens.operators.profile import quoted
+from draftlens.operators.profile import null_counts_long
 from draftlens.sources.tables import TEAM_KEY, latest_versions
 from draftlens.streaming.keyed_table import current_rows, merge_latest, path_exists, read_keyed
 
@@ -64,10 +64,10 @@ def _signed_occurrences(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _signed_nulls(rows: DataFrame, columns: Sequence[str], sign: int) -> DataFrame:
-    return rows.select(
-        F.lit(sign).alias("_rows"),
-        *[(F.col(quoted(c)).isNull().cast("int") * F.lit(sign)).alias(c) for c in columns],
-    )
+    """``(column_name, nulls, rows)`` of ``rows``, each count multiplied by ``sign``."""
+    long = null_counts_long(rows, columns)
+    return long.select("column_name", (F.col("missing_count") * sign).alias("nulls"),
+                       (F.col("_rows") * sign).alias("rows"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState,
@@ -106,7 +106,7 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportSt
                 _signed_nulls(replaced.where(F.col("league").isin(list(MAJOR_LEAGUES))), columns, -1))
         deltas.groupBy("teamname", "champion").agg(F.sum("s").alias("games"), F.sum("w").alias("wins")).write.mode(
             "overwrite").parquet(f"{state.stats_deltas}/batch={batch_id}")
-        nulls.agg(*[F.sum(F.col(quoted(c))).cast("bigint").alias(c) for c in ["_rows", *columns]]).write.mode(
+        nulls.groupBy("column_name").agg(F.sum("nulls").alias("nulls"), F.sum("rows").alias("rows")).write.mode(
             "overwrite").parquet(f"{state.null_deltas}/batch={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
     merge_latest(spark, state.team_games, updates)
@@ -155,9 +155,10 @@ def streamed_team_champion_stats(spark: SparkSession, state: ExportState) -> Dat
 def streamed_missing_profile(spark: SparkSession, state: ExportState, columns: Sequence[str]) -> DataFrame:
     """Null counts per column of major-league team games from the summed deltas."""
     deltas = spark.read.parquet(state.null_deltas)
-    total = deltas.agg(*[F.sum(F.col(quoted(c))).cast("bigint").alias(c) for c in ["_rows", *columns]])
-    long = total.unpivot(["_rows"], [quoted(c) for c in columns], "column_name", "missing_count")
-    return long.where(F.col("missing_count") > 0).select(
+    totals = deltas.groupBy("column_name").agg(
+        F.sum("nulls").cast("bigint").alias("missing_count"), F.sum("rows").cast("bigint").alias("_rows")
+    )
+    return totals.where(F.col("missing_count") > 0).select(
         "column_name", "missing_count",
         F.try_divide(F.lit(100.0) * F.col("missing_count"), F.col("_rows")).alias("missing_percent"),
     )
