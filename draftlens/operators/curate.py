@@ -166,14 +166,14 @@ def curate(team: DataFrame, fixes: DataFrame, years: Iterable[int] = CURATED_YEA
 def dedupe_rows(raw: DataFrame, keys: Sequence[str] = ("gameid", "participantid", "ingested_at")) -> DataFrame:
     """Distinct rows of the export with ``copies``, the number of times each arrived.
 
-    Rows equal in ``keys`` are identical, so grouping by the key with partial
-    aggregation shuffles one row per key and map task.
+    Rows equal in ``keys`` are identical. One copy per key is kept with
+    ``row_number() = 1``, planned as a window group limit that keeps one row
+    per key and map task before the shuffle; ``copies`` comes from a narrow
+    count per key. A row repeated a huge number of times stays cheap in both.
     """
-    others = [c for c in raw.columns if c not in keys]
-    return raw.groupBy(*keys).agg(
-        *[F.first(F.col(f"`{c}`"), ignorenulls=False).alias(c) for c in others],
-        F.count(F.lit(1)).alias("copies"),
-    ).select(*raw.columns, "copies")
+    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    one = latest_versions(raw, keys=keys, version=keys[-1])
+    return one.join(copies, list(keys)).select(*raw.columns, "copies")
 
 
 def revised_games(raw: DataFrame) -> DataFrame:
