@@ -60,9 +60,14 @@ CURATED_COLUMNS = (
 
 
 def curated_table(spark: SparkSession, root: str) -> DataFrame:
-    """The curated team games as a lazy plan (after the one action that decides empty columns)."""
+    """The curated team games as a plan over a checkpoint of the kept team games.
+
+    The empty-column check and the table itself both read that checkpoint,
+    so the wide deduplication runs once.
+    """
     raw = match_rows(spark, root)
-    return ops.curate(major_team_games(raw), draft_fixes(spark, root))
+    kept = ops.filter_years(major_team_games(raw)).checkpoint(eager=True)
+    return ops.curate(kept, draft_fixes(spark, root))
 
 
 def curate_team_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
