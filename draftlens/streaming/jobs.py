@@ -5,16 +5,16 @@ in arrival order. ``foreachBatch`` keeps, under one state folder:
 
 * ``team_games``: the keyed table of team rows, newest version per
   (gameid, participantid), merged in place by touched bucket;
-* ``stats_deltas``: per batch, +1/-1 pick occurrences per (team, champion) of
-  history rows that arrived or were replaced, so statistics are a sum;
-* ``null_deltas``: per batch, the same signed counts of rows and nulls per
-  column of major-league team games, in long form;
+* ``deltas``: per batch, one dataset of signed counts: pick occurrences and
+  wins per (team, champion) of history rows that arrived (+) or were replaced
+  (-), and rows and nulls per column of major-league team games, so every
+  statistic is a sum over batches;
 * ``recent``: each history team's newest ten rows (a table of teams x 10).
 
 Late rows are never dropped: there is no watermark, and a row's place is
 decided by its version (``ingested_at``) and date, not by arrival time.
-Deltas of a batch are written once, guarded by a marker, before the keyed
-table is merged; a replayed batch therefore neither recounts nor loses rows,
+Deltas of a batch are written once (the dataset's commit marker is the
+guard) before the keyed table is merged; a replayed batch therefore neither recounts nor loses rows,
 and the stream checkpoint lets a stopped job resume where it left off.
 """
 
@@ -42,10 +42,8 @@ class ExportState:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.team_games = f"{self.root}/team_games"
-        self.stats_deltas = f"{self.root}/stats_deltas"
-        self.null_deltas = f"{self.root}/null_deltas"
+        self.deltas = f"{self.root}/deltas"
         self.recent = f"{self.root}/recent"
-        self.markers = f"{self.root}/markers"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
@@ -83,10 +81,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: E
 def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState, columns: Sequence[str],
            recent_n: int) -> None:
     updates = latest_versions(batch.where(F.col("position") == "team"))
-    marker = f"{state.markers}/batch={batch_id}"
+    deltas_path = f"{state.deltas}/batch={batch_id}"
     stored = current_rows(spark, state.team_games, updates)
-    if not path_exists(spark, marker):
+    if not path_exists(spark, f"{deltas_path}/_SUCCESS"):
         new = updates
+        replaced = None
         if stored is not None:
             old = stored.drop("_bucket").alias("o")
             joined = updates.alias("n").join(old, list(TEAM_KEY), "left")
@@ -95,20 +94,22 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportSt
             replaced = joined.where(newer & F.col("o.ingested_at").isNotNull()).select(
                 *TEAM_KEY, *[F.col(f"o.{c}").alias(c) for c in columns if c not in TEAM_KEY]
             ).select(*columns)
-        else:
-            replaced = None
-        history_new = new.where(F.col("league") == HISTORY_LEAGUE)
-        deltas = _signed_occurrences(history_new, 1)
+        stats = _signed_occurrences(new.where(F.col("league") == HISTORY_LEAGUE), 1)
         nulls = _signed_nulls(new.where(F.col("league").isin(list(MAJOR_LEAGUES))), columns, 1)
         if replaced is not None:
-            deltas = deltas.unionByName(_signed_occurrences(replaced.where(F.col("league") == HISTORY_LEAGUE), -1))
+            stats = stats.unionByName(_signed_occurrences(replaced.where(F.col("league") == HISTORY_LEAGUE), -1))
             nulls = nulls.unionByName(
                 _signed_nulls(replaced.where(F.col("league").isin(list(MAJOR_LEAGUES))), columns, -1))
-        deltas.groupBy("teamname", "champion").agg(F.sum("s").alias("games"), F.sum("w").alias("wins")).write.mode(
-            "overwrite").parquet(f"{state.stats_deltas}/batch={batch_id}")
-        nulls.groupBy("column_name").agg(F.sum("nulls").alias("nulls"), F.sum("rows").alias("rows")).write.mode(
-            "overwrite").parquet(f"{state.null_deltas}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(marker)
+        stat_rows = stats.groupBy("teamname", "champion").agg(F.sum("s").alias("games"), F.sum("w").alias("wins"))
+        null_rows = nulls.groupBy("column_name").agg(F.sum("nulls").alias("nulls"), F.sum("rows").alias("rows"))
+        stat_rows.select(
+            F.lit("stats").alias("kind"), "teamname", "champion", F.lit(None).cast("string").alias("column_name"),
+            F.col("games").cast("bigint").alias("a"), F.col("wins").cast("bigint").alias("b"),
+        ).unionByName(null_rows.select(
+            F.lit("nulls").alias("kind"), F.lit(None).cast("string").alias("teamname"),
+            F.lit(None).cast("string").alias("champion"), "column_name",
+            F.col("nulls").cast("bigint").alias("a"), F.col("rows").cast("bigint").alias("b"),
+        )).write.mode("overwrite").parquet(deltas_path)
     merge_latest(spark, state.team_games, updates)
     _update_recent(spark, state, updates.where(F.col("league") == HISTORY_LEAGUE), recent_n)
 
@@ -145,18 +146,18 @@ def streamed_team_games(spark: SparkSession, state: ExportState, leagues=MAJOR_L
 
 def streamed_team_champion_stats(spark: SparkSession, state: ExportState) -> DataFrame:
     """Sum of the per-batch deltas: games, wins and win rate per (team, champion)."""
-    deltas = spark.read.parquet(state.stats_deltas)
+    deltas = spark.read.parquet(state.deltas).where(F.col("kind") == "stats")
     totals = deltas.groupBy("teamname", "champion").agg(
-        F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins")
+        F.sum("a").cast("bigint").alias("games"), F.sum("b").cast("bigint").alias("wins")
     ).where(F.col("games") > 0)
     return totals.withColumn("winrate", F.col("wins") / F.col("games"))
 
 
 def streamed_missing_profile(spark: SparkSession, state: ExportState, columns: Sequence[str]) -> DataFrame:
     """Null counts per column of major-league team games from the summed deltas."""
-    deltas = spark.read.parquet(state.null_deltas)
+    deltas = spark.read.parquet(state.deltas).where(F.col("kind") == "nulls")
     totals = deltas.groupBy("column_name").agg(
-        F.sum("nulls").cast("bigint").alias("missing_count"), F.sum("rows").cast("bigint").alias("_rows")
+        F.sum("a").cast("bigint").alias("missing_count"), F.sum("b").cast("bigint").alias("_rows")
     )
     return totals.where(F.col("missing_count") > 0).select(
         "column_name", "missing_count",
