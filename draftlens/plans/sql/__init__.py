@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state exactly.
+"""Checking SQL of the jobs whose result plain SQL can state exactly.
 
 Each ``<job>.sql`` file here computes the same table as the job of that
 name, over the input tables as views named after them; the tests compare the
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def load_oracles() -> dict[str, str]:
-    """``{job name: SQL text}`` of every reference query shipped with the library."""
+    """``{job name: SQL text}`` of every checking query shipped with the library."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL computes, on normal and on dirty data."""
+"""Every job with checking SQL returns exactly what the SQL computes, on normal and on dirty data."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ ORACLES = load_oracles()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_checking_sql(spark, data_dir, name, folder):
     root = data_dir / folder
     con = duck(root)
     result = job(name)(spark, str(root))
