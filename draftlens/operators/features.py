@@ -112,28 +112,28 @@ def apply_standardizer(df: DataFrame, params: Mapping[str, tuple[float | None, f
 def feature_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair, over rows where both are non-null, in one aggregate pass.
 
-    Null when fewer than two such rows or either side has zero variance there.
+    Each row is stacked into one ``(col_a, col_b, x, y)`` row per unordered
+    pair and the ``regr_*`` sums are taken per pair, so partial aggregation
+    ships one row per pair and map task. Null when fewer than two such rows or
+    either side has zero variance there.
     """
     cols = list(columns)
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [
-            F.regr_count(b, a).alias(f"n_{i}_{j}"),
-            F.regr_sxy(b, a).alias(f"xy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"xx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"yy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, xy, xx, yy = (F.col(f"{p}_{i}_{j}") for p in ("n", "xy", "xx", "yy"))
-        r = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+
+    def value(c: str) -> str:
+        return f"cast(`{c}` as double)"
+
+    stacked = df.selectExpr("stack({}, {}) as (col_a, col_b, x, y)".format(len(pairs), ", ".join(
+        f"'{cols[i]}', '{cols[j]}', {value(cols[i])}, {value(cols[j])}" for i, j in pairs)))
+    sums = stacked.groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("xy"),
+        F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"),
+    )
+    r = F.when((F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))
+    forward = F.struct(F.col("col_a"), F.col("col_b"), r.alias("r"))
+    backward = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("r"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return sums.select(F.explode(both).alias("e")).select("e.col_a", "e.col_b", "e.r")
 
 
 def encode_features(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
