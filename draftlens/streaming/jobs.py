@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,22 +125,33 @@ def _update_recent(spark: SparkSession, state: ExportState, history_updates: Dat
     ranked.checkpoint(eager=True).write.mode("overwrite").parquet(state.recent)
 
 
-def run_export_stream(spark: SparkSession, landing: str, state_root: str, schema: StructType,
-                      files_per_trigger: int = 1) -> ExportState:
-    """Process every export file landed so far, then stop; rerunning resumes from the checkpoint."""
-    state = ExportState(state_root)
+def _start(spark: SparkSession, landing: str, state: ExportState, schema: StructType, files_per_trigger: int,
+           **trigger) -> StreamingQuery:
     columns = [f.name for f in schema.fields]
     stream = export_stream(spark, landing, schema, files_per_trigger)
-    query = (
+    return (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, state, columns))
         .option("checkpointLocation", state.checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
-    query.awaitTermination()
+
+
+def run_export_stream(spark: SparkSession, landing: str, state_root: str, schema: StructType,
+                      files_per_trigger: int = 1) -> ExportState:
+    """Process every export file landed so far, then stop; rerunning resumes from the checkpoint."""
+    state = ExportState(state_root)
+    _start(spark, landing, state, schema, files_per_trigger, availableNow=True).awaitTermination()
     return state
 
 
+def start_export_stream(spark: SparkSession, landing: str, state_root: str, schema: StructType,
+                        interval: str = "1 minute", files_per_trigger: int = 1) -> tuple[ExportState, StreamingQuery]:
+    """Keep processing export files as they land, one micro-batch per ``interval``."""
+    state = ExportState(state_root)
+    return state, _start(spark, landing, state, schema, files_per_trigger, processingTime=interval)
+
+
 def streamed_team_games(spark: SparkSession, state: ExportState, leagues=MAJOR_LEAGUES) -> DataFrame:
     return read_keyed(spark, state.team_games).where(F.col("league").isin(list(leagues)))
 
