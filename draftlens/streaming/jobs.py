@@ -71,7 +71,9 @@ def _signed_nulls(rows: DataFrame, columns: Sequence[str], sign: int) -> DataFra
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState,
                   columns: Sequence[str], recent_n: int = fm.RECENT_N) -> None:
-    """Apply one micro-batch of export rows to every maintained table."""
+    """Apply one micro-batch of export rows to every maintained table; an empty batch changes nothing."""
+    if batch.isEmpty():
+        return
     batch = batch.persist()
     try:
         _apply(spark, batch, batch_id, state, columns, recent_n)
@@ -156,9 +158,19 @@ def streamed_team_games(spark: SparkSession, state: ExportState, leagues=MAJOR_L
     return read_keyed(spark, state.team_games).where(F.col("league").isin(list(leagues)))
 
 
+DELTA_SCHEMA = "kind string, teamname string, champion string, column_name string, a bigint, b bigint"
+
+
+def _deltas(spark: SparkSession, state: ExportState, kind: str) -> DataFrame:
+    """Deltas of one kind from every processed batch (none before the first batch)."""
+    if not path_exists(spark, state.deltas):
+        return spark.createDataFrame([], DELTA_SCHEMA)
+    return spark.read.parquet(state.deltas).where(F.col("kind") == kind)
+
+
 def streamed_team_champion_stats(spark: SparkSession, state: ExportState) -> DataFrame:
     """Sum of the per-batch deltas: games, wins and win rate per (team, champion)."""
-    deltas = spark.read.parquet(state.deltas).where(F.col("kind") == "stats")
+    deltas = _deltas(spark, state, "stats")
     totals = deltas.groupBy("teamname", "champion").agg(
         F.sum("a").cast("bigint").alias("games"), F.sum("b").cast("bigint").alias("wins")
     ).where(F.col("games") > 0)
@@ -167,7 +179,7 @@ def streamed_team_champion_stats(spark: SparkSession, state: ExportState) -> Dat
 
 def streamed_missing_profile(spark: SparkSession, state: ExportState, columns: Sequence[str]) -> DataFrame:
     """Null counts per column of major-league team games from the summed deltas."""
-    deltas = spark.read.parquet(state.deltas).where(F.col("kind") == "nulls")
+    deltas = _deltas(spark, state, "nulls")
     totals = deltas.groupBy("column_name").agg(
         F.sum("a").cast("bigint").alias("missing_count"), F.sum("b").cast("bigint").alias("_rows")
     )

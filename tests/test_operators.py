@@ -235,3 +235,30 @@ def test_column_selection_helpers(spark):
     assert curate.drop_columns(df, "redundant").columns == ["kills", "deaths", "result", "url"]
     assert curate.drop_columns(df, ["url", "not_there"]).columns == ["kills", "deaths", "result", "teamkills"]
     assert len(MODEL_FEATURES) == 55 and len(set(MODEL_FEATURES)) == 55
+
+
+def test_row_validation_rules(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 5, 1)
+    cols = ("gameid string, participantid int, ingested_at timestamp_ntz, position string, side string, result int, "
+            "gamelength int, date string")
+    # made-up export rows, each breaking the rules named in its comment
+    rows = [
+        ("ok", 100, t, "team", "Blue", 1, 1800, "2024-05-01 10:00:00"),          # passes
+        ("d1", 1, t, "top", "Blue", 0, 1800, "2024-02-30 10:00:00"),             # no such calendar day
+        ("d2", 2, t, "jng", "Blue", 0, 1800, "2024-05-01 10:00"),                # wrong shape
+        ("d3", 3, t, "mid", "Blue", 0, 1800, None),                              # missing date
+        ("p1", 7, t, "bot", "Blue", 1, 1800, "2024-05-01 10:00:00"),             # 6-10 must be Red
+        ("p2", 100, t, "sup", "Blue", 1, 1800, "2024-05-01 10:00:00"),           # 100 must be the team row
+        ("x1", 200, t, "Team", "red", 2, 0, "2024-05-01 10:00:00"),              # case matters; result; length
+        ("x1", 200, t, "Team", "red", 2, 0, "2024-05-01 10:00:00"),              # identical repeat
+    ]
+    raw = spark.createDataFrame(rows, cols)
+    got = {(r.gameid, r.reason) for r in curate.rule_failures(raw).collect()}
+    assert got == {("d1", "bad_date"), ("d2", "bad_date"), ("d3", "bad_date"), ("p1", "bad_participant"),
+                   ("p2", "bad_participant"), ("x1", "bad_position"), ("x1", "bad_side"), ("x1", "bad_participant"),
+                   ("x1", "bad_result"), ("x1", "bad_gamelength")}
+    assert curate.rule_failures(raw).count() == len(got)
+    assert [r.gameid for r in curate.passing_rows(raw).collect()] == ["ok"]
+    assert curate.quarantined_rows(raw).count() == 6
