@@ -139,17 +139,21 @@ def feature_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode_features(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``pickN_encoded`` from the per-slot vocabulary; a null or unknown pick gets a null code.
 
-    The vocabulary is bounded by slots x champion pool; it is folded into one
-    row of per-slot maps and joined once (a broadcast of a single row).
+    The vocabulary is bounded by slots x champion pool (a few hundred rows),
+    so it is read once and applied as one literal map per slot: no join.
     """
-    maps = vocabulary.groupBy().agg(*[
-        F.map_from_entries(F.collect_list(F.when(F.col("slot") == n, F.struct("champion", "code")))).alias(f"_v{n}")
-        for n in PICK_SLOTS
-    ])
-    joined = df.crossJoin(F.broadcast(maps))  # one row of maps, attached to every game row
-    return joined.withColumns(
-        {f"pick{n}_encoded": F.col(f"_v{n}")[F.col(f"pick{n}")].cast("int") for n in PICK_SLOTS}
-    ).drop(*[f"_v{n}" for n in PICK_SLOTS])
+    codes: dict[int, dict[str, int]] = {}
+    for r in vocabulary.select("slot", "champion", "code").collect():
+        codes.setdefault(int(r["slot"]), {})[r["champion"]] = int(r["code"])
+
+    def lookup(n: int) -> F.Column:
+        entries = codes.get(n, {})
+        if not entries:
+            return F.lit(None).cast("int")
+        pairs = [x for champion, code in sorted(entries.items()) for x in (F.lit(champion), F.lit(code))]
+        return F.create_map(*pairs)[F.col(f"pick{n}")].cast("int")
+
+    return df.withColumns({f"pick{n}_encoded": lookup(n) for n in PICK_SLOTS})
 
 
 def feature_matrix(training: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = ROW_KEY,

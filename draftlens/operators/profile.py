@@ -127,14 +127,16 @@ def column_roles(spark: SparkSession, columns: Iterable[str]) -> DataFrame:
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
-    """Count per value with percent of non-null rows (2 decimals, half to even); nulls as a percent of all rows."""
-    totals = df.agg(F.count(F.lit(1)).alias("_all"), F.count(F.col(quoted(column))).alias("_nonnull"))
+    """Count per value with percent of non-null rows (2 decimals, half to even); nulls as a percent of all rows.
+
+    The two totals are one aggregate row, read first; the counts are one grouped aggregate.
+    """
+    totals = df.agg(F.count(F.lit(1)).alias("all"), F.count(F.col(quoted(column))).alias("nonnull")).first()
     counts = df.groupBy(F.col(quoted(column)).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    joined = counts.crossJoin(F.broadcast(totals))
     share = F.when(
-        F.col("value").isNull(), F.try_divide(F.lit(100.0) * F.col("count"), F.col("_all"))
-    ).otherwise(F.try_divide(F.lit(100.0) * F.col("count"), F.col("_nonnull")))
-    return joined.select(
+        F.col("value").isNull(), F.try_divide(F.lit(100.0) * F.col("count"), F.lit(totals["all"]))
+    ).otherwise(F.try_divide(F.lit(100.0) * F.col("count"), F.lit(totals["nonnull"])))
+    return counts.select(
         F.col("value").cast("string").alias("value"), "count", F.bround(share, 2).alias("percent")
     ).orderBy(F.desc("count"), "value")
 
