@@ -42,7 +42,7 @@ def export_incomplete_drafts(spark: SparkSession, root: str, out: str | None = N
     """
     out = out or work_path(spark, "incomplete_drafts")
     rows = ops.incomplete_drafts(major_team_games(match_rows(spark, root)))
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -79,11 +79,11 @@ def curate_team_games(spark: SparkSession, root: str, out: str | None = None) ->
     curated = curated_table(spark, root)
     # Sorting within tasks (no shuffle) writes one file per league-year a task holds;
     # a league holding most games is spread over all tasks instead of one.
-    curated.sortWithinPartitions("league", "year").write.mode("overwrite").partitionBy("league", "year").parquet(
+    curated.sortWithinPartitions("league", "year").write.mode("errorifexists").partitionBy("league", "year").parquet(
         f"{out}/table"
     )
     written = spark.read.parquet(f"{out}/table")
-    missing_profile(written).write.mode("overwrite").parquet(f"{out}/nulls_left")
+    missing_profile(written).write.mode("errorifexists").parquet(f"{out}/nulls_left")
     return written.select(*CURATED_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def dedupe_raw_rows(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_path(spark, "distinct_rows")
     raw = match_rows(spark, root)
     distinct = ops.dedupe_rows(raw)
-    distinct.write.mode("overwrite").parquet(out)
+    distinct.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select(
         "gameid", "participantid", "ingested_at", "league", "side", "position", "copies"
     )
@@ -112,9 +112,9 @@ def validate_raw_rows(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or work_path(spark, "validated_rows")
     raw = match_rows(spark, root)
     failures = ops.rule_failures(raw)
-    failures.write.mode("overwrite").parquet(f"{out}/failures")
-    ops.quarantined_rows(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ops.passing_rows(raw).write.mode("overwrite").parquet(f"{out}/passed")
+    failures.write.mode("errorifexists").parquet(f"{out}/failures")
+    ops.quarantined_rows(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    ops.passing_rows(raw).write.mode("errorifexists").parquet(f"{out}/passed")
     failed = spark.read.parquet(f"{out}/failures")
     return failed
 

@@ -60,13 +60,13 @@ def training_table(spark: SparkSession, root: str, league: str = HISTORY_LEAGUE)
 def build_training_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the training table with all feature measures and a count of rows with a null feature."""
     out = out or work_path(spark, "training_table")
-    training_table(spark, root).write.mode("overwrite").parquet(f"{out}/table")
+    training_table(spark, root).write.mode("errorifexists").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     measures = [c for c in MODEL_FEATURES if c in written.columns]
     written.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(any_null(measures)).alias("rows_with_null_feature"),
-    ).write.mode("overwrite").parquet(f"{out}/null_feature_report")
+    ).write.mode("errorifexists").parquet(f"{out}/null_feature_report")
     return written.select(*TRAINING_COLUMNS)
 
 
@@ -89,9 +89,9 @@ def stratified_split(spark: SparkSession, root: str, out: str | None = None, tes
     out = out or work_path(spark, "stratified_split")
     rows = lck_history(spark, root)
     split = ops.stratified_split(rows, "result", test_size, seed)
-    split.write.mode("overwrite").parquet(f"{out}/assignment")
+    split.write.mode("errorifexists").parquet(f"{out}/assignment")
     written = spark.read.parquet(f"{out}/assignment")
-    written.drop("result").write.mode("overwrite").partitionBy("subset").parquet(f"{out}/features")
+    written.drop("result").write.mode("errorifexists").partitionBy("subset").parquet(f"{out}/features")
     return written.select("gameid", "side", "result", "subset")
 
 

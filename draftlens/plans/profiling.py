@@ -95,7 +95,7 @@ def profile_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or work_path(spark, "profile_report")
     tables = profile.profile_tables(major_team_games(raw), spark, raw.columns, source=raw)
     for name, df in tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{name}")
     parts = [spark.read.parquet(f"{out}/{name}") for name in tables]
     result = parts[0]
     for p in parts[1:]:

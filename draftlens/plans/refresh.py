@@ -39,8 +39,8 @@ def nightly_refresh(spark: SparkSession, root: str, out: str | None = None) -> D
     training = build_training_table(spark, root, f"{out}/training")
     bundle = saved_bundle(spark, root)
     preds, rejected = predictions(bundle, match_requests(spark, root))
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    preds.write.mode("errorifexists").parquet(f"{out}/predictions")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
     steps = [
         ("landed_team_rows", landed.count()),
         ("curated_team_games", curated.count()),

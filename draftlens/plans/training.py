@@ -70,13 +70,13 @@ def modeling_data(spark: SparkSession, root: str, test_size: float = 0.2, seed:
         path = work_path(spark, "modeling_rows")
         fm = feature_matrix(spark, root)
         counted = fm.withColumn("_has_null", any_null(MODEL_FEATURES))
-        counted.write.mode("overwrite").parquet(f"{path}/all")
+        counted.write.mode("errorifexists").parquet(f"{path}/all")
         everything = spark.read.parquet(f"{path}/all")
         stats = everything.agg(F.count(F.lit(1)).alias("n"), F.count_if("_has_null").alias("dropped")).first()
         complete = everything.where(~F.col("_has_null")).drop("_has_null")
         split = fo.stratified_split(complete, "result", test_size, seed)
         n = stats["n"] - stats["dropped"]
-        split.repartition(mo.training_partitions(n)).write.mode("overwrite").parquet(f"{path}/rows")
+        split.repartition(mo.training_partitions(n)).write.mode("errorifexists").parquet(f"{path}/rows")
         spark.createDataFrame([(stats["n"], stats["dropped"])], "rows long, dropped_for_nulls long").write.mode(
             "overwrite").parquet(f"{path}/dropped_report")
         _MODELING_CACHE[key] = path
@@ -135,12 +135,12 @@ def learning_curve_scores(spark: SparkSession, data: ModelingData, families: Seq
     """Train and validation accuracy per family, fold and training size (a fraction of the other folds)."""
     rows = data.rows.drop("subset")
     path = work_path(spark, "learning_curve")
-    fo.stratified_folds(rows, k, "result", seed).write.mode("overwrite").parquet(f"{path}/folds")
+    fo.stratified_folds(rows, k, "result", seed).write.mode("errorifexists").parquet(f"{path}/folds")
     folded = spark.read.parquet(f"{path}/folds")
     pools = {}
     for f in range(k):
         pool = fo.hashed_rank(folded.where(F.col("fold") != f), ["gameid", "side"], (), seed)
-        pool.write.mode("overwrite").parquet(f"{path}/pool_{f}")
+        pool.write.mode("errorifexists").parquet(f"{path}/pool_{f}")
         pools[f] = spark.read.parquet(f"{path}/pool_{f}")
     sizes = {f: pools[f].select(F.max("_size")).first()[0] or 0 for f in range(k)}
 
@@ -186,7 +186,7 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
     results are kept on ``SearchResult.extra``.
     """
     path = work_path(spark, "grid_search")
-    fo.stratified_folds(data.train.drop("subset"), k, "result", seed).write.mode("overwrite").parquet(path)
+    fo.stratified_folds(data.train.drop("subset"), k, "result", seed).write.mode("errorifexists").parquet(path)
     folded = spark.read.parquet(path)
     candidates = {fam: mo.grid_candidates(grid) for fam, grid in grids.items()}
 
@@ -284,12 +284,12 @@ def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Map
         F.desc("tuned_accuracy"), family_order()).first()
     chosen_family = ranked["model"]
     summary = summary.withColumn("chosen", F.col("model") == F.lit(chosen_family))
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    result.scores.write.mode("overwrite").parquet(f"{out}/search_scores")
-    importance_frame(spark, [m for f, m in result.fitted.items() if f != "mlp"]).write.mode("overwrite").parquet(
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    result.scores.write.mode("errorifexists").parquet(f"{out}/search_scores")
+    importance_frame(spark, [m for f, m in result.fitted.items() if f != "mlp"]).write.mode("errorifexists").parquet(
         f"{out}/feature_importances")
     learning_curve_scores(spark, data, families=(chosen_family,), fractions=curve_fractions,
-                          parallelism=parallelism).write.mode("overwrite").parquet(f"{out}/learning_curves")
+                          parallelism=parallelism).write.mode("errorifexists").parquet(f"{out}/learning_curves")
     spark.createDataFrame([(data.total, data.dropped)], "rows long, dropped_for_nulls long").write.mode(
         "overwrite").parquet(f"{out}/dropped_for_nulls")
     return TrainingResult(spark.read.parquet(f"{out}/summary"), result.fitted[chosen_family], data)

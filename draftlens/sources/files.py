@@ -42,6 +42,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_sink(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with headed CSV (one folder of part files)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write headed CSV to a new folder ``path`` (an existing folder is refused, never replaced)."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
     return path
