@@ -9,7 +9,6 @@ which holds strings, so bytes are mapped to the characters of Latin-1.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,18 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.tables import corpus_table
-from draftlens.llm.tokens import MEMO_PARTS, WordMemo, tokenizer_path
-
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: How texts are split into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def read_ranks(path: str) -> dict[str, int]:
-    """Token (its bytes as Latin-1 characters) to rank, from lines of base64 and rank."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in map(bytes.split, lines)}
-
+from draftlens.llm.tokens import MEMO_PARTS, SPLIT_PATTERN, WordMemo, ranks_path, read_ranks
 
 class BytePairEncoder(WordMemo):
     """Encodes and decodes with one file of ranks."""
@@ -138,7 +126,7 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     Rows stay as they are: repeated ones are encoded again, a null doc_id is kept. Other columns are ignored.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(tokenizer_path(ranks_file, RANKS_FILE))
+        encoder = byte_pair_encoder(ranks_path(ranks_file))
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
@@ -151,7 +139,7 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
 def decode_ids(encoded: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Add ``decoded``, the bytes behind each row's ids, to rows of doc_id and ids."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(tokenizer_path(ranks_file, RANKS_FILE))
+        encoder = byte_pair_encoder(ranks_path(ranks_file))
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.llm.tables import corpus_table, written
-from draftlens.llm.tokens import tokenizer_path, tokenizer_memo
+from draftlens.llm.tokens import ranks_path, tokenizer_memo
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -130,7 +130,7 @@ def _cut(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
         start, end = end, end + capacity
 
 
-def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
+def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
                      with_ids: bool = False) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
@@ -138,7 +138,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str |
     occur, and a null doc_id is kept. Columns other than doc_id and text are ignored.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = tokenizer_memo(tokenizer_path(tokenizer))
+        memo = tokenizer_memo(ranks_path(ranks_file))
         end_mark = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
@@ -218,15 +218,15 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*kept, "rank").mapInArrow(look_up, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
                    with_ids: bool = False) -> DataFrame:
     """Where each piece of each document lies in the packed sequences. An empty table gives an empty result."""
-    return place_pieces(written(tokenized_pieces(docs, capacity, tokenizer, with_ids), "pieces"), capacity)
+    return place_pieces(written(tokenized_pieces(docs, capacity, ranks_file, with_ids), "pieces"), capacity)
 
 
-def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None) -> DataFrame:
+def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None) -> DataFrame:
     """The training sequences themselves: sequence_id, doc_ids, lengths and the joined ids of their pieces."""
-    placed = pack_documents(docs, capacity, tokenizer, with_ids=True)
+    placed = pack_documents(docs, capacity, ranks_file, with_ids=True)
     held = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return placed.groupBy("sequence_id").agg(held.alias("held")).select(
         "sequence_id", F.col("held.doc_id").alias("doc_ids"), F.col("held.length").alias("lengths"),

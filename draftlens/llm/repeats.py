@@ -22,7 +22,7 @@ from draftlens.llm.words import shingle_hashes, word_bounds, word_hashes
 
 WINDOW_WORDS = 13
 #: Text, in bytes, whose edges one group holds at most, give or take.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 25
 #: Documents whose edges a task packs together.
 CHUNK_ROWS = 10_000
 NO_ID = -(2**63)
@@ -60,9 +60,8 @@ def _later_holders(edges: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
 
 def shared_edges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """key (the doc_id) and its edges that also start in a document with a smaller doc_id, in one or more rows."""
-    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
+    groups = size // GROUP_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

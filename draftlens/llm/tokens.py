@@ -7,62 +7,72 @@ an executor process keeps the ids of the parts it has met, up to a fixed number.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: How texts are split into words before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_PARTS = 500_000
 WORD_START = re.compile(r" (?=\S)")
 
 
-def tokenizer_path(path: str | None = None, name: str = TOKENIZER_FILE) -> str:
-    """``path`` itself, or the named file in the folder TOKENIZER_DIR."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+def ranks_path(path: str | None = None) -> str:
+    """``path`` itself, or the usual file in the folder TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-class _BlankPart(Exception):
-    """A part is empty or starts with white space, so a cut before it is not safe."""
+def read_ranks(path: str) -> dict[str, int]:
+    """Token (its bytes as Latin-1 characters) to rank, from lines of base64 and rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class WordMemo(dict):
-    """Maps a part that follows a space to its ids, as little-endian 32-bit integers."""
+class WordMemo:
+    """Keeps the ids of parts that follow a space, as little-endian 32-bit integers."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids of any text, without the memo."""
         raise NotImplementedError
 
-    def __missing__(self, part: str) -> bytes:
-        if not part or part[0].isspace():
-            raise _BlankPart
-        if len(self) >= MEMO_PARTS:
-            self.clear()
-        out = self[part] = self.ids(" " + part)
-        return out
+    def learn(self, parts: set[str]) -> None:
+        """Add parts that begin with a visible character and hold no space before another one."""
+        for part in parts:
+            self.known[part] = self.ids(" " + part)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         first, *rest = text.split(" ")
-        try:
-            return self.ids(first) + b"".join(map(self.__getitem__, rest))
-        except _BlankPart:
+        new = set(rest).difference(self.known)
+        if any(not part or part[0].isspace() for part in new):
             first, *rest = WORD_START.split(text)
-            return self.ids(first) + b"".join(map(self.__getitem__, rest))
+            new = set(rest).difference(self.known)
+        if len(self.known) + len(new) > MEMO_PARTS:
+            self.known.clear()
+            new = set(rest)
+        if new:
+            self.learn(new)
+        return self.ids(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 class TokenizerMemo(WordMemo):
-    """Ids by a tokenizer file; the names of its special tokens are ordinary text."""
+    """Ids by a file of ranks; the names of special tokens are ordinary text."""
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        ranks = {token.encode("latin-1"): rank for token, rank in read_ranks(path).items()}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
