@@ -150,13 +150,15 @@ def incomplete_drafts(df: DataFrame, columns: Sequence[str] = DRAFT_COLUMNS,
     return df.where(cond).select(*identity, *columns)
 
 
-def curate(team: DataFrame, fixes: DataFrame, years: Iterable[int] = CURATED_YEARS) -> DataFrame:
+def curate(team: DataFrame, fixes: DataFrame, years: Iterable[int] = CURATED_YEARS,
+           keep: Iterable[str] = ()) -> DataFrame:
     """Curated team games: year filter, empty/sparse/redundant columns dropped, fills, corrections.
 
-    ``team`` holds the team games of the kept leagues. Text passes unchanged.
+    ``team`` holds the team games of the kept leagues. Text passes unchanged. Columns in ``keep`` stay even if they
+    are empty, so later steps find them.
     """
     rows = filter_years(team, years)
-    rows = rows.drop(*empty_columns(rows))
+    rows = rows.drop(*set(empty_columns(rows)).difference(keep))
     rows = drop_columns(rows, SPARSE_COLUMNS + REDUNDANT_COLUMNS)
     rows = fill_constants(rows, {"split": "None"})
     rows = fill_time_stats(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.functions.columns import minute_columns
-from draftlens.functions.constants import DRAFT_COLUMNS
+from draftlens.functions.constants import DRAFT_COLUMNS, FORM_EARLY_OBJECTIVES, MODEL_MEASURES, MULTIKILL_PARTS
 from draftlens.operators import curate as ops
 from draftlens.operators.profile import missing_profile
 from draftlens.session import work_path
@@ -57,26 +57,28 @@ CURATED_COLUMNS = (
     "participantid", "side", "position", "teamname", "teamid", *DRAFT_COLUMNS, "gamelength", "result",
     "ingested_at",
 )
+#: What the curated table holds whatever its rows: identity, draft, and the measures that features are made of.
+NEEDED_COLUMNS = (*CURATED_COLUMNS, *MODEL_MEASURES, *FORM_EARLY_OBJECTIVES, *MULTIKILL_PARTS)
 
 
-def curated_table(spark: SparkSession, root: str) -> DataFrame:
+def curated_table(spark: SparkSession, root: str, team: DataFrame | None = None) -> DataFrame:
     """The curated team games as a plan over a checkpoint of the kept team games.
 
     The empty-column check and the table itself both read that checkpoint,
-    so the wide deduplication runs once.
+    so the wide deduplication runs once. ``team`` holds the major leagues' team games if they are at hand already.
     """
-    raw = match_rows(spark, root)
-    kept = ops.filter_years(major_team_games(raw)).checkpoint(eager=True)
-    return ops.curate(kept, draft_fixes(spark, root))
+    team = major_team_games(match_rows(spark, root)) if team is None else team
+    kept = ops.filter_years(team).checkpoint(eager=True)
+    return ops.curate(kept, draft_fixes(spark, root), keep=NEEDED_COLUMNS)
 
 
-def curate_team_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def curate_team_games(spark: SparkSession, root: str, out: str | None = None, team: DataFrame | None = None) -> DataFrame:
     """Write the curated table, partitioned by league and year, and its null report.
 
     Returns the identity, draft and result columns of the written table.
     """
     out = out or work_path(spark, "curated_team_games")
-    curated = curated_table(spark, root)
+    curated = curated_table(spark, root, team)
     # Sorting within tasks (no shuffle) writes one file per league-year a task holds;
     # a league holding most games is spread over all tasks instead of one.
     curated.sortWithinPartitions("league", "year").write.mode("errorifexists").partitionBy("league", "year").parquet(

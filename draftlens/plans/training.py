@@ -20,14 +20,8 @@ from draftlens.operators import models as mo
 from draftlens.operators.metrics import family_order
 from draftlens.plans.features import feature_matrix
 from draftlens.session import work_path
+from draftlens.sources.tables import input_fingerprint
 
-# A small grid of values taken from the full grids, for routine retraining.
-QUICK_GRIDS: dict[str, dict[str, tuple]] = {
-    "boosted_trees": {"maxIter": (100,), "maxDepth": (4, 6), "stepSize": (0.1,), "subsamplingRate": (1.0,)},
-    "mlp": {"hidden": ((64, 32), (128, 64)), "maxIter": (300,)},
-    "random_forest": {"numTrees": (100,), "maxDepth": (4, 6), "minInstancesPerNode": (1,),
-                      "featureSubsetStrategy": ("sqrt",)},
-}
 CURVE_FRACTIONS = tuple(round(0.1 * i, 1) for i in range(1, 11))
 PARALLELISM = 8
 
@@ -63,8 +57,8 @@ class ModelingData:
 
 
 def modeling_data(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = SEED) -> ModelingData:
-    """Feature rows without nulls, split 80/20 within each label, written once per folder and session."""
-    key = (id(spark.sparkContext), str(root))
+    """Feature rows without nulls, split 80/20 within each label, written once per session and state of the inputs."""
+    key = (id(spark.sparkContext), input_fingerprint(spark, root))
     path = _MODELING_CACHE.get(key)
     if path is None:
         path = work_path(spark, "modeling_rows")
@@ -150,12 +144,10 @@ def learning_curve_scores(spark: SparkSession, data: ModelingData, families: Seq
         valid = folded.where(F.col("fold") == f).drop("fold")
 
         def compute():
-            try:
-                fitted = mo.fit(family, BASE_PARAMS[family], subset)
-                return (family, n, f, fitted.accuracy(subset), fitted.accuracy(valid))
-            except Exception:
-                # too few rows (or a single class) at this size: the fit is reported as failed
-                return (family, n, f, None, None)
+            if subset.select("result").distinct().count() < 2:
+                return (family, n, f, None, None)  # a single class cannot be learnt from
+            fitted = mo.fit(family, BASE_PARAMS[family], subset)
+            return (family, n, f, fitted.accuracy(subset), fitted.accuracy(valid))
 
         return memo((data.path, "curve", k, seed, f, n, family, _params_key(BASE_PARAMS[family])), compute)
 
@@ -178,7 +170,7 @@ class SearchResult:
         self.best, self.scores, self.fitted, self.extra = best, scores, fitted, list(extra)
 
 
-def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping] = QUICK_GRIDS, k: int = 5,
+def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping] = FULL_GRIDS, k: int = 5,
            seed: int = SEED, parallelism: int = PARALLELISM, extra_tasks: Sequence = ()) -> SearchResult:
     """Exhaustive k-fold search per family over its grid, by mean fold accuracy; the best is refitted.
 
@@ -196,10 +188,7 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
         valid = folded.where(F.col("fold") == f).drop("fold")
 
         def compute():
-            try:
-                return mo.fit(family, params, train).accuracy(valid)
-            except Exception:
-                return None
+            return mo.fit(family, params, train).accuracy(valid)
 
         return (family, c, f, memo((data.path, "cv", k, seed, f, family, _params_key(params)), compute))
 
@@ -242,32 +231,22 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
     return SearchResult(best, scores, fitted, extra)
 
 
-def grid_search(spark: SparkSession, root: str, grids: Mapping[str, Mapping] = QUICK_GRIDS) -> DataFrame:
+def grid_search(spark: SparkSession, root: str, grids: Mapping[str, Mapping] = FULL_GRIDS) -> DataFrame:
     """Per family: best grid parameters, their mean fold accuracy and the refitted test accuracy.
 
-    ``FULL_GRIDS`` holds the stated grids (143 candidates, 715 fold fits);
-    the default is the small routine grid drawn from their values.
+    The default ``FULL_GRIDS`` holds 143 candidates, so 715 fold fits: give it a cluster, or one family's grid.
     """
     return search(spark, modeling_data(spark, root), grids).best
 
 
-def full_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """The exhaustive search over ``FULL_GRIDS``."""
-    return grid_search(spark, root, FULL_GRIDS)
-
-
 class TrainingResult:
     def __init__(self, summary: DataFrame, chosen: mo.FittedModel, data: ModelingData):
         self.summary, self.chosen, self.data = summary, chosen, data
 
 
-def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Mapping[str, Mapping] = QUICK_GRIDS,
-              curve_fractions: Sequence[float] = CURVE_FRACTIONS, parallelism: int = PARALLELISM) -> TrainingResult:
-    """Baselines, grid search, model choice, and the learning curves and importances written under ``out``.
-
-    Learning curves are measured for the chosen family (50 fits); the
-    ``learning_curve`` job measures all three.
-    """
+def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Mapping[str, Mapping] = FULL_GRIDS,
+              parallelism: int = PARALLELISM) -> TrainingResult:
+    """Baselines, grid search and model choice, with the scores and importances written under ``out``."""
     out = out or work_path(spark, "training_run")
     data = modeling_data(spark, root)
     result = search(spark, data, grids, parallelism=parallelism,
@@ -288,8 +267,6 @@ def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Map
     result.scores.write.mode("errorifexists").parquet(f"{out}/search_scores")
     importance_frame(spark, [m for f, m in result.fitted.items() if f != "mlp"]).write.mode("errorifexists").parquet(
         f"{out}/feature_importances")
-    learning_curve_scores(spark, data, families=(chosen_family,), fractions=curve_fractions,
-                          parallelism=parallelism).write.mode("errorifexists").parquet(f"{out}/learning_curves")
     spark.createDataFrame([(data.total, data.dropped)], "rows long, dropped_for_nulls long").write.mode(
         "overwrite").parquet(f"{out}/dropped_for_nulls")
     return TrainingResult(spark.read.parquet(f"{out}/summary"), result.fitted[chosen_family], data)

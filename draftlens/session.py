@@ -14,14 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_spark(app_name: str = "draftlens", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """Return the active session, or build a local one with settings sized for small inputs."""
+def get_spark(app_name: str = "draftlens", master: str | None = None, partitions: int | None = None) -> SparkSession:
+    """Return the active session or build one: by default a local one with few shuffle partitions."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
     builder = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +35,9 @@ def get_spark(app_name: str = "draftlens", master: str | None = None, partitions
         builder = builder.master(master)
     elif not os.environ.get("SPARK_MASTER") and "spark.master" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
         builder = builder.master("local[*]")
+        partitions = partitions or 8
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -46,8 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir``, so tables written by
     one application (a saved bundle, say) are found by the next. Without the
-    setting, the context's own checkpoint folder is used, or a new local
-    folder is made and set once.
+    setting, the context's own checkpoint folder is used. A local session gets a
+    new local folder once; on a cluster executors would not see each other's files there, so that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="draftlens-checkpoints-"))
     return sc.getCheckpointDir()
 

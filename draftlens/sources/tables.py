@@ -8,6 +8,8 @@ the version with the latest ``ingested_at``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,17 @@ def major_team_games(raw: DataFrame, leagues=MAJOR_LEAGUES) -> DataFrame:
 def history(raw: DataFrame, league: str = HISTORY_LEAGUE) -> DataFrame:
     """Team games of the history league, the base of champion statistics and form."""
     return team_games_in(raw, [league])
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """A key that changes when the input tables change (path, sizes and modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [str(root)]
+    for name in ("match_rows", "draft_fixes"):
+        p = jvm.org.apache.hadoop.fs.Path(f"{str(root).rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
