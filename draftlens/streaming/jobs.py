@@ -4,12 +4,13 @@ Export files landing in a folder are read as a stream, one file per trigger,
 in arrival order. ``foreachBatch`` keeps, under one state folder:
 
 * ``team_games``: the keyed table of team rows, newest version per
-  (gameid, participantid), merged in place by touched bucket;
+  (gameid, participantid), to which a batch only adds files;
 * ``deltas``: per batch, one dataset of signed counts: pick occurrences and
   wins per (team, champion) of history rows that arrived (+) or were replaced
   (-), and rows and nulls per column of major-league team games, so every
-  statistic is a sum over batches;
-* ``recent``: each history team's newest ten rows (a table of teams x 10).
+  statistic is a sum over batches.
+
+Recent form is computed from the keyed games, since a resent game can move in or out of a team's last ten.
 
 Late rows are never dropped: there is no watermark, and a row's place is
 decided by its version (``ingested_at``) and date, not by arrival time.
@@ -27,15 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from draftlens.functions.constants import HISTORY_LEAGUE, MAJOR_LEAGUES, PICK_COLUMNS, RECENT_FORM_COLUMNS
+from draftlens.functions.constants import HISTORY_LEAGUE, MAJOR_LEAGUES, RECENT_FORM_COLUMNS
 from draftlens.operators import drafts as dr
 from draftlens.operators import form as fm
 from draftlens.operators.profile import null_counts_long
 from draftlens.sources.tables import TEAM_KEY, latest_versions
 from draftlens.streaming.keyed_table import current_rows, merge_latest, path_exists, read_keyed
 
-RECENT_KEEP = ("gameid", "participantid", "side", "teamname", "date", "result", "ingested_at", *PICK_COLUMNS)
-
 
 class ExportState:
     """Paths of the tables a stream of export files maintains."""
@@ -44,7 +43,6 @@ class ExportState:
         self.root = root.rstrip("/")
         self.team_games = f"{self.root}/team_games"
         self.deltas = f"{self.root}/deltas"
-        self.recent = f"{self.root}/recent"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
@@ -70,19 +68,18 @@ def _signed_nulls(rows: DataFrame, columns: Sequence[str], sign: int) -> DataFra
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState,
-                  columns: Sequence[str], recent_n: int = fm.RECENT_N) -> None:
+                  columns: Sequence[str]) -> None:
     """Apply one micro-batch of export rows to every maintained table; an empty batch changes nothing."""
     if batch.isEmpty():
         return
     batch = batch.persist()
     try:
-        _apply(spark, batch, batch_id, state, columns, recent_n)
+        _apply(spark, batch, batch_id, state, columns)
     finally:
         batch.unpersist()
 
 
-def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState, columns: Sequence[str],
-           recent_n: int) -> None:
+def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportState, columns: Sequence[str]) -> None:
     updates = latest_versions(batch.where(F.col("position") == "team"))
     deltas_path = f"{state.deltas}/batch={batch_id}"
     stored = current_rows(spark, state.team_games, updates)
@@ -90,7 +87,7 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportSt
         new = updates
         replaced = None
         if stored is not None:
-            old = stored.drop("_bucket").alias("o")
+            old = stored.alias("o")
             joined = updates.alias("n").join(old, list(TEAM_KEY), "left")
             newer = F.col("o.ingested_at").isNull() | (F.col("n.ingested_at") > F.col("o.ingested_at"))
             new = joined.where(newer).select("n.*")
@@ -114,17 +111,6 @@ def _apply(spark: SparkSession, batch: DataFrame, batch_id: int, state: ExportSt
             F.col("nulls").cast("bigint").alias("a"), F.col("rows").cast("bigint").alias("b"),
         )).write.mode("overwrite").parquet(deltas_path)
     merge_latest(spark, state.team_games, updates)
-    _update_recent(spark, state, updates.where(F.col("league") == HISTORY_LEAGUE), recent_n)
-
-
-def _update_recent(spark: SparkSession, state: ExportState, history_updates: DataFrame, n: int) -> None:
-    keep = [c for c in (*RECENT_KEEP, *RECENT_FORM_COLUMNS) if c in history_updates.columns]
-    incoming = history_updates.select(*keep)
-    if path_exists(spark, state.recent):
-        incoming = spark.read.parquet(state.recent).unionByName(incoming)
-    newest = latest_versions(incoming)
-    ranked = newest.withColumn("_r", F.row_number().over(fm.newest_first())).where(F.col("_r") <= n).drop("_r")
-    ranked.checkpoint(eager=True).write.mode("overwrite").parquet(state.recent)
 
 
 def _start(spark: SparkSession, landing: str, state: ExportState, schema: StructType, files_per_trigger: int,
@@ -190,8 +176,8 @@ def streamed_missing_profile(spark: SparkSession, state: ExportState, columns: S
 
 
 def streamed_recent_form(spark: SparkSession, state: ExportState) -> DataFrame:
-    """Recent-form means from each team's newest rows and the current pick statistics."""
-    recent = spark.read.parquet(state.recent)
+    """Recent-form means from the current history games, whatever was resent, and the current pick statistics."""
+    recent = streamed_team_games(spark, state, (HISTORY_LEAGUE,))
     stats = streamed_team_champion_stats(spark, state)
     with_stats = dr.attach_pick_stats(recent, stats)
     return fm.recent_form(with_stats, fm.RECENT_N, RECENT_FORM_COLUMNS).select("teamname", *RECENT_FORM_COLUMNS)
@@ -205,17 +191,19 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, table: str, batches: int
     remaining slices, and merging a slice again changes nothing.
     """
     teams = raw.where(F.col("position") == "team")
-    secs = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    micros = F.unix_micros(F.col("ingested_at").cast("timestamp"))
     probs = [i / batches for i in range(1, batches)]
-    cuts = teams.select(F.percentile_approx(secs, probs, 10000).alias("q")).first()["q"] or []
+    cuts = teams.select(F.percentile_approx(micros, probs, 10000).alias("q")).first()["q"] or []
+    kind = dict(raw.dtypes)["ingested_at"]
     bounds = [None, *sorted(set(cuts)), None]
     done = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
+        # Comparing the plain column with literals lets the scan skip other slices.
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (secs > F.lit(lo))
+            cond = cond & (F.col("ingested_at") > F.timestamp_micros(F.lit(lo)).cast(kind))
         if hi is not None:
-            cond = cond & (secs <= F.lit(hi))
+            cond = cond & (F.col("ingested_at") <= F.timestamp_micros(F.lit(hi)).cast(kind))
         merge_latest(spark, table, teams.where(cond))
         done.append(f"{lo}..{hi}")
     return done

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from draftlens.plans import form
 from draftlens.session import work_path
+from draftlens.sources.tables import match_rows
 from draftlens.streaming import jobs
 
 SCHEMA = ("gameid string, participantid int, position string, league string, teamname string, side string, "
@@ -36,3 +40,24 @@ def test_continuous_stream_applies_resends(spark):
     assert games == {("g1", 100): 7.0, ("g1", 200): 7.0}
     stats = {(r.teamname, r.champion): r.games for r in jobs.streamed_team_champion_stats(spark, state).collect()}
     assert stats[("Alpha", "Ahri")] == 1 and stats[("Beta", "Ahri")] == 1 and len(stats) == 10
+
+
+def test_recent_form_follows_resent_games(spark, data_dir):
+    """A game that leaves the league and a newest game that gets an older date change the form as in a batch run."""
+    raw = match_rows(spark, str(data_dir / "sf0.01"))
+    first = raw.where("league = 'LCK' AND position = 'team'")
+    newest = first.groupBy("teamname").agg(F.max_by("gameid", "date").alias("gameid")).orderBy("teamname").limit(4)
+    games = [r.gameid for r in newest.collect()]
+    later = F.col("ingested_at") + F.expr("INTERVAL 900 DAYS")
+    resent = first.where(F.col("gameid").isin(games)).withColumns({
+        "league": F.when(F.col("gameid").isin(games[:2]), "EWC").otherwise(F.col("league")),
+        "date": F.when(F.col("gameid").isin(games[2:]), "2023-01-01 00:00:00").otherwise(F.col("date")),
+        "ingested_at": later})
+    landing, root = work_path(spark, "landing-resent"), work_path(spark, "batch-resent")
+    for part in (first, resent):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    first.union(resent).write.parquet(f"{root}/match_rows.parquet")
+    state = jobs.run_export_stream(spark, landing, work_path(spark, "stream-resent"), raw.schema)
+    streamed = {r.teamname: r.kills for r in jobs.streamed_recent_form(spark, state).collect()}
+    assert streamed == {r.teamname: r.kills for r in form.recent_form(spark, root).collect()}
+    assert streamed != {r.teamname: r.kills for r in form.recent_form(spark, str(data_dir / "sf0.01")).collect()}
