@@ -25,6 +25,21 @@ def test_domain_scores_tell_the_corpora_apart(spark):
     assert scores[80] == scores[81] == 0
 
 
+def test_every_word_counts_towards_domain_scores(spark):
+    # 40,000 words that occur three times each: in two target texts and a third text, or in three others.
+    texts = [" ".join(f"{'a' if i % 2 else 'b'}{i // 6}x{w}" for w in range(1000)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = docs.where("doc_id % 2 = 1 AND doc_id % 6 < 5").select("doc_id")
+    rows = {r.doc_id: r for r in domain_scoring.score_by_domain(docs, target).collect()}
+    assert max(rows[i].score for i in range(5, 120, 6)) < 0 < min(rows[i].score for i in range(0, 120, 2))
+    # One text of the third kind by hand: each word follows the one before it in both target texts.
+    total, both, distinct = 40_000, 120_000, 40_001
+    alone = (2 / total * both + 1) / (both + distinct)
+    first = -np.log((2 + 20 * alone) / (80 - 40 + 20))
+    rest = -np.log((2 + 20 * alone) / (2 + 20))
+    assert np.isclose(rows[5].target_loss, (first + 999 * rest) / 1000)
+
+
 def test_graph_search_finds_the_nearest_vectors(spark):
     draw = np.random.default_rng(3)
     vectors = (draw.normal(size=(1500, 16)) + draw.integers(0, 8, (1500, 1)) * 3).astype(np.float32)
