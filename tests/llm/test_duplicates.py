@@ -40,6 +40,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_link_in_a_group_with_a_third_of_all_rows(spark):
+    base = words(10, 300)
+    texts = [base]
+    for i in range(99):
+        at = {int(a) for a in np.random.default_rng(100 + i).integers(5, 90, 3) + [0, 100, 200]}
+        texts.append([f"changed{i}" if place in at else word for place, word in enumerate(base)])
+    texts += [words(1000 + i, 300) for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {**dict.fromkeys(range(100), 0), **{i: i for i in range(100, 300)}}
+
+
 def test_components_join_long_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(30, 31)], "a long, b long")
     groups = {r.id: r.group for r in near_duplicates.connected(links).collect()}
