@@ -142,6 +142,18 @@ def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1) -> DataFrame:
         build, "width int, shard long, vectors binary, layers array<binary>, ids array<array<long>>"), "index")
 
 
+def meetings(index: DataFrame, packed: DataFrame) -> DataFrame:
+    """Every shard with every block of queries of its width.
+
+    Shards are dealt over as many groups as the session has shuffle partitions, and each block goes to every group, so
+    that many tasks search even if all vectors have one width.
+    """
+    groups = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = index.withColumn("group", F.pmod("shard", F.lit(groups)).cast("int"))
+    sent = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return dealt.join(sent, ["width", "group"]).select("width", "vectors", "layers", "ids", "queries")
+
+
 def nearest(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score (Euclidean distance) of about the k nearest vectors to each query.
 
@@ -172,9 +184,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFr
                     columns = [pa.array(c) for c in zip(*found, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
-    met = index.join(packed, "width").select("width", "vectors", "layers", "ids", "queries")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (met.mapInArrow(search, "query_id long, vec_id long, score double")
+    return (meetings(index, packed).mapInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

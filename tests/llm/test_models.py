@@ -56,3 +56,19 @@ def test_graph_search_finds_the_nearest_vectors(spark):
         hits += len(set(best) & set(own.vec_id))
         assert np.allclose(own.score, distances[own.vec_id])
     assert hits >= 0.9 * 150
+
+
+def test_searches_spread_over_tasks(spark):
+    index = spark.range(40).selectExpr("16 AS width", "id AS shard", "id AS vectors", "id AS layers", "id AS ids")
+    packed = spark.range(3).selectExpr("16 AS width", "id AS block", "id AS queries")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        met = neighbours.meetings(index, packed).selectExpr("ids", "queries", "spark_partition_id() AS task").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.ids, r.queries) for r in met) == [(i, q) for i in range(40) for q in range(3)]
+    assert len({r.task for r in met}) > 2
