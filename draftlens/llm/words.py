@@ -36,7 +36,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each pair, whatever stands before it."""
     up, down = _powers(max(16, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
@@ -55,10 +55,10 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(data: bytes) -> np.ndarray:
     """A hash of each word."""
     starts, ends = word_bounds(data)
-    return _run_hashes(LETTERS[np.frombuffer(data, dtype=np.uint8)], starts, ends)
+    return run_hashes(LETTERS[np.frombuffer(data, dtype=np.uint8)], starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words; none if there are fewer."""
     starts = np.arange(max(0, len(words) - size + 1))
-    return _run_hashes(words, starts, starts + size)
+    return run_hashes(words, starts, starts + size)
