@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.constants import PICK_COLUMNS, PICK_SLOTS
-from draftlens.sources.tables import ROW_KEY
+from draftlens.functions.constants import BAN_COLUMNS, PICK_COLUMNS, PICK_SLOTS
+from draftlens.sources.tables import ROW_KEY, latest_versions
 
 GRAINS = ("team", "overall", "team_all_pick", "overall_all_pick")
 
@@ -60,17 +60,12 @@ def champion_winrate_grains(history: DataFrame) -> DataFrame:
     Slot grains count every occurrence; any-slot grains count a row once.
     """
     occ = pick_occurrences(history).withColumn("_first", F.col("first_in_row").cast("int"))
-    occ.createOrReplaceTempView("_pick_occurrences")
-    agg = occ.sparkSession.sql(
-        """
-        SELECT teamname, slot, champion,
-               grouping_id(teamname, slot, champion) AS gid,
-               count(1) AS slot_games, sum(result) AS slot_wins,
-               sum(_first) AS any_games, sum(_first * result) AS any_wins
-        FROM _pick_occurrences
-        GROUP BY GROUPING SETS ((teamname, slot, champion), (slot, champion), (teamname, champion), (champion))
-        """
-    )
+    sets = [[F.col(c) for c in own] for own in (("teamname", "slot", "champion"), ("slot", "champion"),
+                                                ("teamname", "champion"), ("champion",))]
+    agg = occ.groupingSets(sets, "teamname", "slot", "champion").agg(
+        F.grouping_id("teamname", "slot", "champion").alias("gid"),
+        F.count(F.lit(1)).alias("slot_games"), F.sum("result").alias("slot_wins"),
+        F.sum("_first").alias("any_games"), F.sum(F.col("_first") * F.col("result")).alias("any_wins"))
     # grouping_id bits, high to low: teamname, slot, champion (1 = aggregated away)
     grain = (
         F.when(F.col("gid") == 0, "team").when(F.col("gid") == 4, "overall")
@@ -198,3 +193,67 @@ def leak_free_pick_stats(history: DataFrame, order: Sequence[str] = ("date", "ga
           for n in PICK_SLOTS],
         *[games[n].alias(f"count_pick{n}") for n in PICK_SLOTS],
     )
+
+
+def distinct_picks() -> F.Column:
+    return F.array_distinct(F.filter(picks_array(), lambda c: c.isNotNull()))
+
+
+def champion_pair_stats(games: DataFrame) -> DataFrame:
+    """Games and wins of every champion with each other one on its side, and against each one on another side.
+
+    Each team game counts a pair once. Pairs are made within one game's few rows and counted map-side, so a pair that
+    every game holds costs no more shuffle than a rare one.
+    """
+    sides = games.groupBy("gameid").agg(F.collect_list(F.struct(
+        "result", distinct_picks().alias("picks"), F.col("participantid").alias("id"))).alias("sides"))
+    pairs = sides.select("sides", F.explode("sides").alias("own")).select(
+        "own", F.array_distinct(F.flatten(F.transform(
+            F.filter("sides", lambda s: s["id"] != F.col("own.id")), lambda s: s["picks"]))).alias("others"))
+    met = pairs.select("own", F.explode("own.picks").alias("champion"), "others").select(
+        "champion", F.col("own.result").alias("result"), F.explode(F.concat(
+            F.transform("own.picks", lambda o: F.struct(F.lit("with").alias("relation"), o.alias("other"))),
+            F.transform("others", lambda o: F.struct(F.lit("against").alias("relation"), o.alias("other"))))).alias("p"))
+    counted = met.where("p.relation = 'against' OR p.other != champion").groupBy("p.relation", "champion", "p.other").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("result").cast("bigint").alias("wins"))
+    return counted.withColumn("winrate", F.col("wins") / F.col("games"))
+
+
+def champion_patch_meta(games: DataFrame) -> DataFrame:
+    """Per patch and champion: how many games picked or banned it, in what share of them, and how often it won.
+
+    A team game counts a champion once among its picks and once among its bans. ``games`` of a patch are all its games,
+    also those without a recorded draft.
+    """
+    bans = F.array_distinct(F.filter(picks_array(BAN_COLUMNS), lambda c: c.isNotNull()))
+    chosen = F.concat(
+        F.transform(distinct_picks(), lambda c: F.struct(c.alias("champion"), F.lit(1).alias("pick"), F.lit(0).alias("ban"))),
+        F.transform(bans, lambda c: F.struct(c.alias("champion"), F.lit(0).alias("pick"), F.lit(1).alias("ban"))))
+    per_game = games.select("patch", "gameid", "result", F.explode(chosen).alias("c")).groupBy(
+        "patch", "c.champion", "gameid").agg(
+        F.sum("c.pick").alias("picks"), F.sum("c.ban").alias("bans"),
+        F.sum(F.when(F.col("c.pick") == 1, F.col("result"))).alias("wins"))
+    champions = per_game.groupBy("patch", "champion").agg(
+        F.count(F.lit(1)).alias("present"), F.sum("picks").alias("picks"), F.sum("bans").alias("bans"), F.sum("wins").alias("wins"))
+    totals = games.select("patch", "gameid").distinct().groupBy("patch").agg(F.count(F.lit(1)).alias("games"))
+    return champions.join(totals, "patch").select(
+        "patch", "champion", "games", "picks", "bans", (F.col("present") / F.col("games")).alias("presence"),
+        F.try_divide("wins", "picks").alias("winrate"))
+
+
+def missing_pick_candidates(drafts: DataFrame, raw: DataFrame) -> DataFrame:
+    """For drafts that lack picks: the empty slots, and champions that the side's players played but the draft lacks.
+
+    ``raw`` holds the player rows; only those of the games concerned are brought to their newest version.
+    """
+    lacking = drafts.where(" OR ".join(f"{c} IS NULL" for c in PICK_COLUMNS)).select(
+        "gameid", "side", "teamname", F.filter(picks_array(), lambda c: c.isNotNull()).alias("known"),
+        F.filter(F.array(*[F.when(F.col(f"pick{n}").isNull(), F.lit(n)) for n in PICK_SLOTS]),
+                 lambda n: n.isNotNull()).alias("empty_slots"))
+    players = raw.where("position != 'team'").select("gameid", "participantid", "side", "champion", "ingested_at")
+    players = latest_versions(players.join(lacking.select("gameid").distinct(), "gameid", "left_semi"))
+    played = players.groupBy("gameid", "side").agg(F.collect_set("champion").alias("played"))
+    nobody = F.array().cast("array<string>")
+    return lacking.join(played, ["gameid", "side"], "left").select(
+        "gameid", "side", "teamname", "empty_slots",
+        F.array_sort(F.array_except(F.coalesce("played", nobody), "known")).alias("candidates"))

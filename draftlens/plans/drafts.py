@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.functions.constants import DRAFT_COLUMNS
 from draftlens.operators import drafts as ops
 from draftlens.operators import requests as req
-from draftlens.sources.tables import history, major_team_games, match_requests, match_rows
+from draftlens.operators.curate import apply_draft_corrections
+from draftlens.sources.tables import draft_fixes, history, major_team_games, match_requests, match_rows
 
 
 def lck_history(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +100,26 @@ def draft_champion_stats(spark: SparkSession, root: str) -> DataFrame:
 def draft_key_factors(spark: SparkSession, root: str) -> DataFrame:
     """Per requested side: mean overall win rate of its first two picks and total team games."""
     return req.draft_key_factors(draft_champion_stats(spark, root))
+
+
+def corrected_drafts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Major-league team games with corrected draft columns, their keys and ``columns``."""
+    games = major_team_games(match_rows(spark, root))
+    rows = games.select("gameid", "participantid", "side", "teamname", "result", *DRAFT_COLUMNS, *columns)
+    return apply_draft_corrections(rows, draft_fixes(spark, root))
+
+
+def champion_pair_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Which champions win together, and which beat which, over major-league games."""
+    return ops.champion_pair_stats(corrected_drafts(spark, root))
+
+
+def champion_patch_meta(spark: SparkSession, root: str) -> DataFrame:
+    """How often each champion is picked or banned in each patch, and how often it wins."""
+    return ops.champion_patch_meta(corrected_drafts(spark, root, "patch"))
+
+
+def suggest_missing_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Champions that may fill the empty pick slots of major-league drafts, taken from the player rows."""
+    raw = match_rows(spark, root)
+    return ops.missing_pick_candidates(major_team_games(raw), raw)

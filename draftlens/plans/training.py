@@ -17,8 +17,10 @@ from draftlens.functions.constants import BASE_PARAMS, FULL_GRIDS, MODEL_FAMILIE
 from draftlens.functions.columns import any_null
 from draftlens.operators import features as fo
 from draftlens.operators import models as mo
-from draftlens.operators.metrics import family_order
+from draftlens.operators.forests import candidate_accuracies, shared_fits
+from draftlens.operators.metrics import classification_report, family_order, search_summary
 from draftlens.plans.features import feature_matrix
+from draftlens.plans.stored import StoredResults
 from draftlens.session import work_path
 from draftlens.sources.tables import input_fingerprint
 
@@ -171,31 +173,35 @@ class SearchResult:
 
 
 def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping] = FULL_GRIDS, k: int = 5,
-           seed: int = SEED, parallelism: int = PARALLELISM, extra_tasks: Sequence = ()) -> SearchResult:
+           seed: int = SEED, parallelism: int = PARALLELISM, extra_tasks: Sequence = (),
+           stored: StoredResults | None = None) -> SearchResult:
     """Exhaustive k-fold search per family over its grid, by mean fold accuracy; the best is refitted.
 
-    ``extra_tasks`` (other independent fits) share the same pool; their
-    results are kept on ``SearchResult.extra``.
+    One fit serves all candidates that differ only in the number of trees, and for forests in their depth. ``stored``
+    keeps the scores of each finished fit, so a stopped search goes on from there. ``extra_tasks`` (other independent
+    fits) share the same pool; their results are kept on ``SearchResult.extra``.
     """
+    stored = stored or StoredResults(spark, work_path(spark, "search_fits"))
     path = work_path(spark, "grid_search")
     fo.stratified_folds(data.train.drop("subset"), k, "result", seed).write.mode("errorifexists").parquet(path)
     folded = spark.read.parquet(path)
     candidates = {fam: mo.grid_candidates(grid) for fam, grid in grids.items()}
 
-    def task(family: str, c: int, f: int):
-        params = {**candidates[family][c], "seed": seed}
+    def task(family: str, params: Mapping, covered: Sequence[int], f: int) -> list[tuple]:
         train = folded.where(F.col("fold") != f).drop("fold")
         valid = folded.where(F.col("fold") == f).drop("fold")
+        own = [candidates[family][c] for c in covered]
 
-        def compute():
-            return mo.fit(family, params, train).accuracy(valid)
+        def compute() -> list[float | None]:
+            return candidate_accuracies(family, mo.fit(family, {**params, "seed": seed}, train), valid, own)
 
-        return (family, c, f, memo((data.path, "cv", k, seed, f, family, _params_key(params)), compute))
+        scores = stored.get(f"{family} fold {f} of {k} seed {seed} {_params_key(params)} {list(map(_params_key, own))}", compute)
+        return [(family, c, f, score) for c, score in zip(covered, scores, strict=True)]
 
-    tasks = [lambda a=fam, b=c, d=f: task(a, b, d)
-             for fam in candidates for c in range(len(candidates[fam])) for f in range(k)]
+    tasks = [lambda a=fam, b=params, c=covered, d=f: task(a, b, c, d)
+             for fam in candidates for params, covered in shared_fits(fam, candidates[fam]) for f in range(k)]
     outcome = mo.run_parallel([*tasks, *extra_tasks], parallelism)
-    results, extra = outcome[:len(tasks)], outcome[len(tasks):]
+    results, extra = [row for rows in outcome[:len(tasks)] for row in rows], outcome[len(tasks):]
     per = {}
     for fam, c, f, acc in results:
         per.setdefault((fam, c), []).append(acc)
@@ -231,12 +237,42 @@ def search(spark: SparkSession, data: ModelingData, grids: Mapping[str, Mapping]
     return SearchResult(best, scores, fitted, extra)
 
 
+def search_log(spark: SparkSession, root: str) -> StoredResults:
+    """Scores of the search fits on these inputs that any earlier run has finished."""
+    return StoredResults(spark, work_path(spark, "search_fits", input_fingerprint(spark, root), unique=False))
+
+
 def grid_search(spark: SparkSession, root: str, grids: Mapping[str, Mapping] = FULL_GRIDS) -> DataFrame:
     """Per family: best grid parameters, their mean fold accuracy and the refitted test accuracy.
 
-    The default ``FULL_GRIDS`` holds 143 candidates, so 715 fold fits: give it a cluster, or one family's grid.
+    The default ``FULL_GRIDS`` holds 143 candidates, which take 205 fold fits. A stopped search goes on where it ended.
+    """
+    return search(spark, modeling_data(spark, root), grids, stored=search_log(spark, root)).best
+
+
+def tune_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate of the forest's grid with its mean and spread over five folds; the best also on the test rows."""
+    grid = {"random_forest": FULL_GRIDS["random_forest"]}
+    result = search(spark, modeling_data(spark, root), grid, stored=search_log(spark, root))
+    best = result.best.select("params", F.lit(True).alias("chosen"), "test_accuracy")
+    return (search_summary(result.scores).join(best, "params", "left")
+            .select("candidate", "params", F.col("mean_accuracy").alias("cv_accuracy"),
+                    F.col("std_accuracy").alias("cv_deviation"), F.coalesce("chosen", F.lit(False)).alias("chosen"),
+                    "test_accuracy"))
+
+
+def evaluate_trained_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Precision, recall and F1 of the three model families on their training and test rows.
+
+    Writes every row's win probability under each model.
     """
-    return search(spark, modeling_data(spark, root), grids).best
+    out = out or work_path(spark, "trained_model_scores")
+    data = modeling_data(spark, root)
+    fits = mo.run_parallel([lambda f=f: fit_family(data, f)[0] for f in MODEL_FAMILIES], len(MODEL_FAMILIES))
+    for fitted in fits:
+        fitted.score(data.rows).select("gameid", "side", "subset", "result", "p_win").write.mode("errorifexists").parquet(
+            f"{out}/model={fitted.family}")
+    return classification_report(spark.read.parquet(out), ("model", "subset"))
 
 
 class TrainingResult:
@@ -246,15 +282,19 @@ class TrainingResult:
 
 def train_all(spark: SparkSession, root: str, out: str | None = None, grids: Mapping[str, Mapping] = FULL_GRIDS,
               parallelism: int = PARALLELISM) -> TrainingResult:
-    """Baselines, grid search and model choice, with the scores and importances written under ``out``."""
+    """Baselines, grid search and model choice, with the scores and importances written under ``out``.
+
+    The families are those of ``grids``. Search fits that an earlier, stopped run has finished are not repeated.
+    """
+    families = [f for f in MODEL_FAMILIES if f in grids]
     out = out or work_path(spark, "training_run")
     data = modeling_data(spark, root)
     result = search(spark, data, grids, parallelism=parallelism,
-                    extra_tasks=[lambda f=f: fit_family(data, f) for f in MODEL_FAMILIES])
-    baseline = {f: r[2] for f, r in zip(MODEL_FAMILIES, result.extra)}
+                    extra_tasks=[lambda f=f: fit_family(data, f) for f in families], stored=search_log(spark, root))
+    baseline = {f: r[2] for f, r in zip(families, result.extra)}
     best = {r["model"]: r for r in result.best.collect()}
     rows = []
-    for f in MODEL_FAMILIES:
+    for f in families:
         r = best.get(f)
         rows.append((f, baseline[f], r["test_accuracy"] if r else None, r["cv_accuracy"] if r else None))
     summary = spark.createDataFrame(rows, "model string, baseline_accuracy double, tuned_accuracy double, "
