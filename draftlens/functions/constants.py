@@ -64,6 +64,32 @@ FEATURE_GROUPS: dict[str, tuple[str, ...]] = {
     "combat": ("damagetochampions", "damagetakenperminute", "damagemitigatedperminute"),
 }
 
+# Raw columns by theme, for analysts; they are not model features.
+RAW_COLUMN_GROUPS: dict[str, tuple[str, ...]] = {
+    "raw_game_basic": ("gameid", "league", "year", "split", "playoffs", "date", "game", "patch", "gamelength", "result"),
+    "raw_team_identity": ("participantid", "side", "position", "teamname", "teamid"),
+    "raw_draft": DRAFT_COLUMNS,
+    "raw_combat": (
+        "kills", "deaths", "assists", "doublekills", "triplekills", "quadrakills", "pentakills", "firstblood",
+        "team_kpm", "ckpm",
+    ),
+    "raw_objectives": (
+        "firstdragon", "dragons", "opp_dragons", "elementaldrakes", "opp_elementaldrakes", "infernals", "mountains",
+        "clouds", "oceans", "chemtechs", "hextechs", "elders", "firstherald", "heralds", "firstbaron", "barons",
+    ),
+    "raw_structure": (
+        "firsttower", "towers", "opp_towers", "firstmidtower", "firsttothreetowers", "turretplates",
+        "opp_turretplates", "inhibitors", "opp_inhibitors",
+    ),
+    "raw_damage_vision": (
+        "damagetochampions", "dpm", "damagetakenperminute", "damagemitigatedperminute", "wardsplaced", "wpm",
+        "wardskilled", "wcpm", "controlwardsbought", "visionscore", "vspm",
+    ),
+    "raw_economy": (
+        "totalgold", "earnedgold", "earned_gpm", "goldspent", "gspd", "gpr", "minionkills", "monsterkills", "cspm",
+    ),
+}
+
 PERFORMANCE_GROUPS = ("overall_performance", "objectives", "economy", "vision", "farm", "combat")
 
 # The 40 per-game measures the model uses: performance groups without the early objectives.

@@ -34,14 +34,6 @@ from draftlens.sources.tables import latest_versions
 DEFAULT_FILLS: Mapping[str, object] = {"split": "None", "void_grubs": 0.0, "opp_void_grubs": 0.0}
 
 
-def filter_team_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("position") == "team")
-
-
-def filter_leagues(df: DataFrame, leagues: Iterable[str]) -> DataFrame:
-    return df.where(F.col("league").isin(list(leagues)))
-
-
 def filter_years(df: DataFrame, years: Iterable[int] = CURATED_YEARS) -> DataFrame:
     """Filter on the ``year`` column (a partition column of the curated table)."""
     return df.where(F.col("year").isin(list(years)))

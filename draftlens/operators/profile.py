@@ -22,15 +22,6 @@ def quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def null_count_row(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row: ``_rows`` and, per column, the number of nulls in it."""
-    columns = list(columns if columns is not None else df.columns)
-    return df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(quoted(c)).isNull()).alias(c) for c in columns],
-    )
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.functions.columns import minute_columns
 from draftlens.functions.constants import DRAFT_COLUMNS, FORM_EARLY_OBJECTIVES, MODEL_MEASURES, MULTIKILL_PARTS
 from draftlens.operators import curate as ops
 from draftlens.operators.profile import missing_profile
 from draftlens.session import work_path
+from draftlens.sources.files import publish_csv, published_csv
 from draftlens.sources.tables import draft_fixes, major_team_games, match_rows
 
 
@@ -121,5 +121,14 @@ def validate_raw_rows(spark: SparkSession, root: str, out: str | None = None) ->
     return failed
 
 
-def minute_statistic_columns(spark: SparkSession, root: str) -> list[str]:
-    return [c for c, _ in minute_columns(match_rows(spark, root).columns)]
+EXPORTED_COLUMNS = (*CURATED_COLUMNS[:-1], "kills", "earned_gpm", "ingested_at")
+
+
+def export_team_games_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the curated team games as CSV, in place of any earlier export, and return them as read back."""
+    curated = work_path(spark, "curated_team_games")
+    curate_team_games(spark, root, curated)
+    table = spark.read.parquet(f"{curated}/table")
+    out = out or work_path(spark, "csv_export")
+    publish_csv(table, out)
+    return published_csv(spark, out, table.schema).select(*EXPORTED_COLUMNS)

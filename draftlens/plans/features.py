@@ -14,14 +14,16 @@ from draftlens.functions.constants import (
     PICK_COLUMNS,
     PICK_STAT_COLUMNS,
     PERFORMANCE_GROUPS,
+    RAW_COLUMN_GROUPS,
 )
 from draftlens.operators import curate as cur
 from draftlens.operators import drafts as dr
 from draftlens.operators import features as ops
+from draftlens.operators.profile import null_counts
 from draftlens.plans.curation import curated_table
 from draftlens.plans.drafts import lck_history
 from draftlens.session import work_path
-from draftlens.sources.tables import match_rows
+from draftlens.sources.tables import ROW_KEY, match_rows
 
 TRAINING_COLUMNS = (
     "gameid", "side", "teamname", "date", "result", *PICK_COLUMNS, "gamelength", "multikills", *PICK_STAT_COLUMNS,
@@ -118,3 +120,26 @@ def feature_correlation(spark: SparkSession, root: str, group: str = "economy")
     """Pearson correlations among a feature group and the result over history."""
     cols = [*FEATURE_GROUPS[group], "result"]
     return ops.feature_correlation(lck_history(spark, root), cols)
+
+
+def correlate_training_features(spark: SparkSession, root: str, group: str | None = None) -> DataFrame:
+    """Pearson correlations among the model features, or one group of them, and the result over all training rows."""
+    if group in FEATURE_GROUPS:
+        rows, cols = written_training_table(spark, root), FEATURE_GROUPS[group]
+        rows = ops.encode_features(rows, dr.encode_picks(lck_history(spark, root)))
+    else:
+        rows, cols = feature_matrix(spark, root), MODEL_FEATURES
+    return ops.feature_correlation(rows, [*cols, "result"])
+
+
+def split_column_groups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write history team games as one table per theme, and report how many values each column holds."""
+    out = out or work_path(spark, "column_groups")
+    lck_history(spark, root).select(*dict.fromkeys(c for cols in RAW_COLUMN_GROUPS.values() for c in cols)).write.mode(
+        "errorifexists").parquet(f"{out}/all")
+    rows = spark.read.parquet(f"{out}/all")
+    for group, cols in RAW_COLUMN_GROUPS.items():
+        rows.select(*dict.fromkeys([*ROW_KEY, *cols])).write.mode("errorifexists").parquet(f"{out}/{group}")
+    total, nulls = null_counts(rows, rows.columns)
+    filled = [(g, c, i, total - nulls.get(c, 0)) for g, cols in RAW_COLUMN_GROUPS.items() for i, c in enumerate(cols)]
+    return spark.createDataFrame(filled, "group string, column_name string, position int, filled long")
