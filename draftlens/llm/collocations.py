@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from draftlens.llm.repeats import document_key
-from draftlens.llm.tables import corpus_table, written
+from draftlens.llm.hash_sets import hash_set, in_set
+from draftlens.llm.tables import corpus_table, document_key, written
 from draftlens.llm.words import LETTERS, mixed, run_hashes
 
 LONGEST = 3
@@ -42,9 +42,6 @@ OTHER_LETTERS = mixed(LETTERS)
 #: Texts hashed together, in bytes, and word runs that a task gathers before it adds them up.
 BLOCK_BYTES = 1 << 20
 GATHERED_RUNS = 1 << 21
-#: Frequent fingerprints are remembered in a set of so many bits (8 MB). If it fills up, more rare runs are counted than
-#: need be, but none is missed.
-SET_BITS = 26
 
 COUNTED = "fingerprint long, n long, low long, high long, doc long"
 
@@ -95,21 +92,6 @@ def blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Block
             yield Block(part["text"].to_pylist(), languages, bits), part["doc"].to_numpy(), languages
 
 
-def in_set(members: np.ndarray, fingerprints: np.ndarray, bits: int) -> np.ndarray:
-    slots = fingerprints >> np.uint64(max(0, bits - SET_BITS))
-    return (members[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-
-
-def fingerprint_set(counted: DataFrame, bits: int) -> np.ndarray:
-    """A bit for each slot that a fingerprint of ``counted`` falls into. It has at most 2**20 words of 64 bits."""
-    slot = F.shiftrightunsigned("fingerprint", max(0, bits - SET_BITS))
-    rows = counted.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
-    members = np.zeros(1 << (SET_BITS - 6), dtype=np.uint64)
-    members[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return members
-
-
 def added_up(fingerprints: np.ndarray, others: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
     """One row per fingerprint: its count, least and greatest second hash, and smallest document."""
     order = np.argsort(fingerprints)
@@ -182,7 +164,7 @@ def texts_of_runs(texts: DataFrame, runs: DataFrame, bits: int) -> DataFrame:
 
 def recounted(texts: DataFrame, runs: DataFrame, least: int, bits: int) -> DataFrame:
     """Phrases whose fingerprints are among ``runs`` (fingerprint, size), counted by their text."""
-    shared = fingerprint_set(runs, bits)
+    shared = hash_set(runs, "fingerprint", bits)
     sizes = [row[0] for row in runs.select("size").distinct().collect()]
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +196,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     levels, parts = [], None
     for size in range(1, longest + 1):
         levels.append(written(frequent_runs(texts, size, least, parts, bits), f"runs-{size}"))
-        parts = fingerprint_set(levels[-1], bits)
+        parts = hash_set(levels[-1], "fingerprint", bits)
     runs = reduce(DataFrame.union, levels)
     phrases = texts_of_runs(texts, runs.where("low = high"), bits)
     shared = runs.where("low != high")

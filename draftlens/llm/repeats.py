@@ -1,10 +1,13 @@
 """Removal of long passages that an earlier document holds too.
 
-Every run of thirteen words is an edge of the corpus's word graph. Edges that several documents share are found by
-dealing all edges evenly over tasks: each task packs the distinct edges of many documents into a few binary rows
-first, so a passage that a third of the corpus shares costs one entry per task. Each document then gets its shared
-edges back by a join, and following its own text through them joins edges that follow each other into paths: the
-repeated spans, in the document's own coordinates.
+Every window of thirteen words is an edge of the corpus's word graph. A window's anchor is the five-word run in it with
+the smallest hash, so equal windows have equal anchors, and consecutive windows mostly share theirs. Such a stretch of
+windows is a path. Where all documents with an anchor agree on the whole path around it, the graph has no branch there,
+and the path stands for all its windows. Only where they differ, at the ends of repeated passages and around edits, are
+the windows looked at one by one.
+
+Paths and windows meet their earliest holder in a join. The documents then read, at the coordinates that come back,
+whether their own words are what the join found to be repeated, and remove them.
 """
 
 from __future__ import annotations
@@ -14,130 +17,156 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.tables import corpus_table
-from draftlens.llm.words import shingle_hashes, word_bounds, word_hashes
-
-WINDOW_WORDS = 13
-#: Text, in bytes, whose edges one group holds at most, give or take.
-GROUP_BYTES = 1 << 25
-#: Documents whose edges a task packs together.
-CHUNK_ROWS = 10_000
-NO_ID = -(2**63)
-
-
-def planes(values: np.ndarray) -> bytes:
-    """The values byte by byte: first all lowest bytes, last all highest, which compress well when sorted."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def from_planes(data: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
-def _by_document(docs: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its edges."""
-    order = np.argsort(docs, kind="stable")
-    docs, edges = docs[order], edges[order]
-    starts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)) if len(docs) else np.array([], dtype=np.int64)
-    parts = [part.tobytes() for part in np.split(edges, starts[1:])] if len(docs) else []
-    return pa.RecordBatch.from_arrays([pa.array(docs[starts], pa.int64()), pa.array(parts, pa.binary())],
-                                      names=["key", "edges"])
-
-
-def _later_holders(edges: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by edge and document; also say which entries have an earlier document with the same edge."""
-    order = np.lexsort((docs, edges))
-    edges, docs = edges[order], docs[order]
-    new = np.ones(len(edges), dtype=bool)
-    new[1:] = edges[1:] != edges[:-1]
-    first = docs[np.flatnonzero(new)][np.cumsum(new) - 1] if len(docs) else docs
-    return order, docs > first
-
-
-def shared_edges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """key (the doc_id) and its edges that also start in a document with a smaller doc_id, in one or more rows."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // GROUP_BYTES + 1
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(at, CHUNK_ROWS)
-                own = [np.unique(shingle_hashes(word_hashes((text or "").encode("utf-8")), window))
-                       for text in part["text"].to_pylist()]
-                holders = np.repeat(part["key"].to_numpy(), [len(o) for o in own])
-                edges = np.concatenate(own)
-                order, later = _later_holders(edges, holders)
-                edges, holders = edges[order], holders[order]
-                local = _by_document(holders[later], edges[later])
-                if local.num_rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(local["key"].to_numpy() % groups, pa.int32()), *local.columns,
-                         pa.nulls(local.num_rows, pa.binary())],
-                        names=["group", "key", "edges", "holders"])
-                first = ~later
-                first[1:] &= edges[1:] != edges[:-1]
-                edges, holders = edges[first], holders[first]
-                # The highest bits choose the group, so the sorted edges fall into consecutive groups.
-                ends = np.searchsorted((edges >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1))
-                rows = [(g, planes(edges[a:b]), planes(holders[a:b]))
-                        for g, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
-                if rows:
-                    group, packed, by = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(group, pa.int32()), pa.nulls(len(rows), pa.int64()), pa.array(packed, pa.binary()),
-                         pa.array(by, pa.binary())], names=["group", "key", "edges", "holders"])
-
-    def resolve(rows: pa.Table) -> pa.Table:
-        known = rows.filter(pc.is_valid(rows["key"])).select(["key", "edges"])
-        open_ = rows.filter(pc.is_null(rows["key"]))
-        if not open_.num_rows:
-            return known
-        edges = np.concatenate([from_planes(e, "u8") for e in open_["edges"].to_pylist()])
-        holders = np.concatenate([from_planes(h, "i8") for h in open_["holders"].to_pylist()])
-        order, later = _later_holders(edges, holders)
-        return pa.concat_tables([known, pa.Table.from_batches([_by_document(holders[order][later], edges[order][later])])])
-
-    return (docs.select(document_key(docs).alias("key"), "text")
-            .mapInArrow(pack, "group int, key long, edges binary, holders binary")
-            .groupBy("group").applyInArrow(resolve, "key long, edges binary"))
-
-
-def document_key(docs: DataFrame) -> Column:
-    """The doc_id as a number; a missing one comes before all others."""
-    return F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
-
-
-def repeated_paths(text: str, shared: np.ndarray, window: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """The text's bytes, the first byte of each word, and the first and last word (exclusive) of each repeated path.
-
-    Shared edges that overlap or touch in the text form one path.
+from draftlens.llm.hash_sets import hash_set, in_set
+from draftlens.llm.tables import corpus_table, document_key, written
+from draftlens.llm.words import LETTERS, mixed, run_hashes, word_bounds
+
+WINDOW_WORDS, ANCHOR_WORDS = 13, 5
+#: Texts looked at together, in bytes, and paths that a task gathers before it adds them up.
+BLOCK_BYTES = 1 << 20
+GATHERED_PATHS = 1 << 20
+#: A second hash of the same words, independent of the first.
+OTHER_LETTERS = mixed(LETTERS)
+
+
+class Block:
+    """The windows of several texts, and the paths that they form."""
+
+    def __init__(self, texts: list[bytes], window: int):
+        data = b"\n".join(texts)
+        letters = np.frombuffer(data, dtype=np.uint8)
+        starts, ends = word_bounds(data)
+        self.words, self.others = (run_hashes(table[letters], starts, ends) for table in (LETTERS, OTHER_LETTERS))
+        bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        #: The first word of each text.
+        self.firsts = np.searchsorted(starts, bounds[:-1])
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        at = np.arange(max(0, len(starts) - window + 1))
+        size = min(ANCHOR_WORDS, window)
+        anchors = run_hashes(self.words, np.arange(max(0, len(starts) - size + 1)), np.arange(size, max(size, len(starts) + 1)))
+        if len(at):
+            place = at + np.lib.stride_tricks.sliding_window_view(anchors, window - size + 1).argmin(axis=1)
+        else:
+            place = at
+        whole = text[at] == text[at + window - 1]
+        at, place = at[whole], place[whole]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)
+        heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(at))[:len(heads)] - 1
+        #: First word and word after the last one, text and anchor of each path.
+        self.begin, self.end = at[heads], at[tails] + window
+        self.text, self.anchor, self.window = text[self.begin], anchors[place[heads]], window
+
+    def hashes(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of the words of each stretch; they depend on its length too."""
+        length = mixed((end - begin).astype(np.uint64))
+        one, other = (run_hashes(words, begin, end) for words in (self.words, self.others))
+        return one ^ length, other ^ length
+
+
+def blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[Block, np.ndarray]]:
+    """Blocks of texts with the keys of their documents."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+        firsts = np.flatnonzero(np.diff(sizes, prepend=-1))
+        for a, b in zip(firsts, [*firsts[1:], batch.num_rows], strict=True):
+            part = batch.slice(a, b - a)
+            yield Block(part["text"].to_pylist(), window), part["key"].to_numpy()
+
+
+def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """Anchors that several documents hold, and whether their paths differ there."""
+    def add(gathered: list[tuple]) -> pa.RecordBatch:
+        anchor, path, key = map(np.concatenate, zip(*gathered, strict=True))
+        order = np.argsort(anchor)
+        anchor, path, key = anchor[order].view(np.int64), path[order].view(np.int64), key[order]
+        firsts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        columns = [anchor[firsts], *(f.reduceat(x, firsts) for x in (key, path) for f in (np.minimum, np.maximum))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "first", "last", "low", "high"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, n = [], 0
+        for block, keys in blocks(batches, window):
+            if len(block.begin):
+                gathered.append((block.anchor, block.hashes(block.begin, block.end)[0], keys[block.text]))
+                n += len(block.begin)
+            if n >= GATHERED_PATHS:
+                yield add(gathered)
+                gathered, n = [], 0
+        if gathered:
+            yield add(gathered)
+
+    held = texts.mapInArrow(gather, "anchor long, first long, last long, low long, high long").groupBy("anchor").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return held.where("first < last").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
+
+
+def repeated_stretches(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """key and ``stretches``: runs of words of a document that also stand in a document with a smaller key.
+
+    Each stretch has its first word, the word after the last one and the hash of its words. Together they cover exactly
+    the windows that start in an earlier document too.
+    """
+    anchors = written(shared_anchors(texts, window), "anchors")
+    shared, branching = hash_set(anchors, "anchor"), hash_set(anchors.where("branches"), "anchor")
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, keys in blocks(batches, window):
+            # What is done with a path depends on its anchor alone, so it is the same in all documents.
+            apart = in_set(branching, block.anchor)
+            along = in_set(shared, block.anchor) & ~apart
+            windows = (block.end - block.begin - window + 1)[apart]
+            steps = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            single = np.repeat(block.begin[apart], windows) + steps
+            begin = np.concatenate([block.begin[along], single])
+            end = np.concatenate([block.end[along], single + window])
+            text = np.concatenate([block.text[along], np.repeat(block.text[apart], windows)])
+            one, other = block.hashes(begin, end)
+            own = begin - block.firsts[text]
+            columns = (one.view(np.int64), other.view(np.int64), keys[text], own.astype(np.int32), (end - begin).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["one", "other", "key", "begin", "size"])
+
+    found = written(texts.mapInArrow(stretches, "one long, other long, key long, begin int, size int"), "stretches")
+    earliest = found.groupBy("one", "other").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    repeated = found.join(earliest.select("one", "other", "first"), ["one", "other"]).where("key > first")
+    return repeated.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "one")).alias("stretches"))
+
+
+def covered_words(data: bytes, begin: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte of each word, and the first and last word (exclusive) of each run that the stretches cover.
+
+    A stretch counts if the words at its place have its hash.
     """
-    data = text.encode("utf-8")
-    starts, _ = word_bounds(data)
-    at = np.flatnonzero(np.isin(shingle_hashes(word_hashes(data), window), shared))
+    starts, ends = word_bounds(data)
+    end = begin.astype(np.int64) + size
+    fits = end <= len(starts)
+    begin, end, hashes = begin[fits].astype(np.int64), end[fits], hashes[fits]
     change = np.zeros(len(starts) + 1, dtype=np.int64)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + window, -1)
+    if len(begin):
+        words = run_hashes(LETTERS[np.frombuffer(data, dtype=np.uint8)], starts, ends)
+        same = run_hashes(words, begin, end) ^ mixed((end - begin).astype(np.uint64)) == hashes
+        np.add.at(change, begin[same], 1)
+        np.add.at(change, end[same], -1)
     covered = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
     turns = np.flatnonzero(covered[1:] != covered[:-1])
-    return data, starts, turns[::2], turns[1::2]
+    return starts, turns[::2], turns[1::2]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """All columns of ``docs``, the text without its repeated paths, and n_words, n_removed and removed.
+    """All columns of ``docs``, the text without its repeated passages, and n_words, n_removed and removed.
 
     A word goes if it lies in a run of ``window`` words that also starts in a document with a smaller doc_id, as the
-    texts were before any removal. ``removed`` lists the first and last word (exclusive) of each path. What stays
-    keeps its layout; a text that loses nothing stays as it is, and a null text stays null. Rows with the same doc_id
-    do not count as repeats of each other. Columns of ``docs`` that have a new column's name are replaced.
+    texts were before any removal. ``removed`` lists the first and last word (exclusive) of each passage. What stays
+    keeps its layout; a text that loses nothing stays as it is, and a null text stays null. A null doc_id counts as the
+    smallest. Rows with the same doc_id do not count as repeats of each other. Columns of ``docs`` that have a new
+    column's name are replaced. An empty table gives an empty one.
     """
-    shared = shared_edges(docs, window).groupBy("key").agg(F.collect_list("edges").alias("__edges"))
-    shared = shared.withColumnRenamed("key", "__key")
+    texts = docs.select(document_key(docs).alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    repeated = repeated_stretches(texts, window).select(F.col("key").alias("__key"), F.col("stretches").alias("__stretches"))
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "removed")]
     names = [*columns, "n_words", "n_removed", "removed"]
     spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
@@ -145,9 +174,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, words, lost, removed = [], [], [], []
-            for text, edges in zip(batch["text"].to_pylist(), batch["__edges"].to_pylist(), strict=True):
-                own = np.frombuffer(b"".join(edges or ()), dtype=np.uint64)
-                data, starts, firsts, ends = repeated_paths(text or "", own, window)
+            for text, own in zip(batch["text"].to_pylist(), batch["__stretches"], strict=True):
+                rows = own.values
+                begin, size, hashes = (np.array([], dtype=np.int64) if rows is None else rows.field(f).to_numpy(zero_copy_only=False)
+                                       for f in ("begin", "size", "one"))
+                data = (text or "").encode("utf-8")
+                starts, firsts, ends = covered_words(data, begin, size, hashes.view(np.uint64))
                 if len(firsts):
                     cuts = np.append(starts, len(data))
                     kept = zip([0, *cuts[ends]], [*cuts[firsts], len(data)], strict=True)
@@ -163,8 +195,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     kinds = dict(docs.dtypes)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), "n_words long, n_removed long",
                         "removed array<struct<first: long, end: long>>"])
-    return (docs.withColumn("__key", document_key(docs)).join(shared, "__key", "left")
-            .select(*columns, "__edges").mapInArrow(clean, schema))
+    return (docs.withColumn("__key", document_key(docs)).join(repeated, "__key", "left")
+            .select(*columns, "__stretches").mapInArrow(clean, schema))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

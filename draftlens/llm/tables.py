@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from draftlens.session import work_path
 
 #: Rows that one task writes where a table's size is known and its rows are narrow.
 TASK_ROWS = 100_000
+#: What a missing doc_id counts as.
+NO_ID = -(2**63)
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,3 +29,8 @@ def written(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     path = work_path(spark, "llm", name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def document_key(docs: DataFrame) -> Column:
+    """The doc_id as a number; a missing one comes before all others."""
+    return F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))

@@ -62,9 +62,10 @@ def test_equals_counting_all_phrases(spark, bits):
     assert mined(spark, odd_rows(), 4, 12, bits) == expected
 
 
-def test_runs_of_several_blocks_and_tables_without_phrases(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "BLOCK_BYTES", 100)
-    assert mined(spark, odd_rows(), 4, 50) == brute_force(odd_rows(), 3, 4, 50)
+def test_texts_of_several_blocks_and_tables_without_phrases(spark):
+    long = [*odd_rows(), *((1000 + i, "good morning, new york " * 20_000, "en", 0) for i in range(4))]
+    assert sum(len(text or "") for _, text, _, _ in long) > 1.5 * collocations.BLOCK_BYTES
+    assert mined(spark, long, 4, 50) == brute_force(long, 3, 4, 50)
     assert mined(spark, odd_rows()[:0], 2, 5) == []
     assert mined(spark, [(1, "once only", "en", 0)], 2, 5) == []
 

@@ -9,13 +9,11 @@ def words(seed, n):
     return [f"w{i}" for i in np.random.default_rng(seed).integers(0, 5000, n)]
 
 
-def test_repeats_match_brute_force(spark):
-    passage = words(1, 40)
-    texts = {5: words(2, 30) + passage + words(3, 9), 2: passage[:20] + words(4, 30), 9: words(5, 5) + passage, 11: passage[3:15],
-             12: [], 13: passage}
-    rows = [(i, " \n".join(t), "kept", 0) for i, t in texts.items()] + [(14, None, "kept", 0)]
+def check_against_all_windows(spark, texts):
+    """Compare with looking up every run of thirteen words in all earlier documents."""
+    rows = [(i, " \n".join(t), "kept", 0) for i, t in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, edges string, n_words int")
-    found = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    found = {r.doc_id: r for r in repeats.remove_repeats(docs.repartition(3)).collect()}
     first = {}
     for i in sorted(texts):
         for at in range(len(texts[i]) - 12):
@@ -25,10 +23,42 @@ def test_repeats_match_brute_force(spark):
         assert found[i].text.split() == [w for at, w in enumerate(text) if at not in gone]
         assert (found[i].n_words, found[i].n_removed, found[i].edges) == (len(text), len(gone), "kept")
         assert sum(s.end - s.first for s in found[i].removed) == len(gone)
-    assert found[14].text is None
+    return sum(r.n_removed for r in found.values())
+
+
+def test_repeated_passages_match_brute_force(spark):
+    passage = words(1, 40)
+    assert check_against_all_windows(spark, {
+        5: words(2, 30) + passage + words(3, 9), 2: passage[:20] + words(4, 30), 9: words(5, 5) + passage, 11: passage[3:15],
+        12: [], 13: passage, 20: passage[:13], 21: ["same"] * 50, 22: ["same"] * 30})
+
+
+def test_passages_that_branch_everywhere_match_brute_force(spark):
+    """Texts put together from a few passages of any length share words in many ways, within and between texts."""
+    draw = np.random.default_rng(12)
+    parts = [words(50 + i, int(n)) for i, n in enumerate(draw.integers(3, 40, 12))]
+    texts = {int(i): [w for p in draw.integers(0, 12, draw.integers(0, 12)) for w in parts[p]] for i in draw.permutation(150)}
+    assert check_against_all_windows(spark, texts) > 1000
+
+
+def test_odd_rows_keep_what_is_theirs(spark):
+    text = " ".join(words(3, 20))
+    rows = [(1, text), (1, text), (None, text), (2, None), (2, text), (2, text + " more"), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.text, r.n_removed) for r in repeats.remove_repeats(docs).collect() if r.text is not None)
+    assert found == [(0, text, 0), (1, "", 20), (1, "", 20), (2, "", 20), (2, "more", 20), (3, "", 0)]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_only_words_with_the_right_hash_are_removed():
+    data = b"one two three four"
+    one = repeats.Block([data], 3)
+    good, _ = one.hashes(np.array([0]), np.array([3]))
+    for hashes, expected in ((good, [3]), (good + np.uint64(1), [])):
+        _, firsts, ends = repeats.covered_words(data, np.array([0]), np.array([3]), hashes)
+        assert (ends - firsts).tolist() == expected
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = words(6, 300)
     edited = [[*base[:at], "changed", *base[at + 1:]] for at in (50, 120, 200, 280)]
