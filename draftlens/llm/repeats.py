@@ -2,12 +2,12 @@
 
 Every window of thirteen words is an edge of the corpus's word graph. A window's anchor is the five-word run in it with
 the smallest hash, so equal windows have equal anchors, and consecutive windows mostly share theirs. Such a stretch of
-windows is a path. Where all documents with an anchor agree on the whole path around it, the graph has no branch there,
-and the path stands for all its windows. Only where they differ, at the ends of repeated passages and around edits, are
-the windows looked at one by one.
+windows is a path, and a join with its earliest holder settles all its windows in every later document. Only where the
+documents with an anchor differ in their paths, at the ends of repeated passages and around edits, does the graph branch.
+There the earliest holder of each path looks up its windows one by one.
 
-Paths and windows meet their earliest holder in a join. The documents then read, at the coordinates that come back,
-whether their own words are what the join found to be repeated, and remove them.
+The documents then read, at the coordinates that come back, whether their own words are what the joins found to be
+repeated, and remove them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.hash_sets import hash_set, in_set
@@ -28,6 +28,8 @@ WINDOW_WORDS, ANCHOR_WORDS = 13, 5
 #: Texts looked at together, in bytes, and paths that a task gathers before it adds them up.
 BLOCK_BYTES = 1 << 20
 GATHERED_PATHS = 1 << 20
+#: The part of an anchor's hash that counts; anchors only say where to look closer, and short numbers travel lighter.
+ANCHOR_BITS = np.uint64(2**64 - 2**24)
 #: A second hash of the same words, independent of the first.
 OTHER_LETTERS = mixed(LETTERS)
 
@@ -92,7 +94,8 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
         gathered, n = [], 0
         for block, keys in blocks(batches, window):
             if len(block.begin):
-                gathered.append((block.anchor, block.hashes(block.begin, block.end)[0], keys[block.text]))
+                path, _ = block.hashes(block.begin, block.end)
+                gathered.append((block.anchor & ANCHOR_BITS, path >> np.uint64(16), keys[block.text]))
                 n += len(block.begin)
             if n >= GATHERED_PATHS:
                 yield add(gathered)
@@ -105,41 +108,75 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     return held.where("first < last").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
 
 
+def holder_codes(paths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A number for a path in a document, as ``held_code`` has it."""
+    return paths ^ (keys.view(np.uint64) << np.uint64(40))
+
+
+def held_code() -> Column:
+    return F.col("one").bitwiseXOR(F.shiftleft("first", 40))
+
+
+def stretch_rows(block: Block, keys: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    one, other = block.hashes(begin, end)
+    columns = (one.view(np.int64), (other >> np.uint64(32)).astype(np.uint32).view(np.int32), keys[text],
+               (begin - block.firsts[text]).astype(np.int32), (end - begin).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["one", "other", "key", "begin", "size"])
+
+
+STRETCH = "one long, other int, key long, begin int, size int"
+
+
+def holders(stretches: DataFrame) -> DataFrame:
+    """The first and the last document that holds each stretch."""
+    return stretches.groupBy("one", "other").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+
+
+def held_before(stretches: DataFrame, held: DataFrame) -> DataFrame:
+    """The stretches that a document with a smaller key holds too."""
+    several = held.where("first < last").select("one", "other", "first")
+    return stretches.join(several, ["one", "other"]).where("key > first").select(
+        "key", "begin", "size", F.shiftright("one", 32).cast("int").alias("hash"))
+
+
 def repeated_stretches(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """key and ``stretches``: runs of words of a document that also stand in a document with a smaller key.
 
-    Each stretch has its first word, the word after the last one and the hash of its words. Together they cover exactly
-    the windows that start in an earlier document too.
+    Each stretch has its first word, its number of words and their hash. Together they cover exactly the windows that
+    start in an earlier document too.
     """
     anchors = written(shared_anchors(texts, window), "anchors")
     shared, branching = hash_set(anchors, "anchor"), hash_set(anchors.where("branches"), "anchor")
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, keys in blocks(batches, window):
+            near = in_set(shared, block.anchor)
+            yield stretch_rows(block, keys, block.text[near], block.begin[near], block.end[near])
+
+    # Reading the texts again takes less room than keeping these rows.
+    paths = texts.mapInArrow(whole, STRETCH)
+    held = written(holders(paths), "paths")
+    first = hash_set(held.select(held_code().alias("code")), "code")
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, keys in blocks(batches, window):
-            # What is done with a path depends on its anchor alone, so it is the same in all documents.
-            apart = in_set(branching, block.anchor)
-            along = in_set(shared, block.anchor) & ~apart
-            windows = (block.end - block.begin - window + 1)[apart]
-            steps = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-            single = np.repeat(block.begin[apart], windows) + steps
-            begin = np.concatenate([block.begin[along], single])
-            end = np.concatenate([block.end[along], single + window])
-            text = np.concatenate([block.text[along], np.repeat(block.text[apart], windows)])
-            one, other = block.hashes(begin, end)
-            own = begin - block.firsts[text]
-            columns = (one.view(np.int64), other.view(np.int64), keys[text], own.astype(np.int32), (end - begin).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["one", "other", "key", "begin", "size"])
-
-    found = written(texts.mapInArrow(stretches, "one long, other long, key long, begin int, size int"), "stretches")
-    earliest = found.groupBy("one", "other").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    repeated = found.join(earliest.select("one", "other", "first"), ["one", "other"]).where("key > first")
-    return repeated.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "one")).alias("stretches"))
+            near = np.flatnonzero(in_set(branching, block.anchor))
+            path, _ = block.hashes(block.begin[near], block.end[near])
+            near = near[in_set(first, holder_codes(path, keys[block.text[near]]))]
+            count = block.end[near] - block.begin[near] - window + 1
+            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            begin = np.repeat(block.begin[near], count) + step
+            yield stretch_rows(block, keys, np.repeat(block.text[near], count), begin, begin + window)
+
+    windows = texts.mapInArrow(single, STRETCH)
+    repeated = held_before(paths, held).union(held_before(windows, holders(windows)))
+    return repeated.groupBy("key").agg(F.collect_list(F.struct("begin", "size", "hash")).alias("stretches"))
 
 
 def covered_words(data: bytes, begin: np.ndarray, size: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first byte of each word, and the first and last word (exclusive) of each run that the stretches cover.
 
-    A stretch counts if the words at its place have its hash.
+    A stretch counts if the words at its place have its hash, of which the upper half is given.
     """
     starts, ends = word_bounds(data)
     end = begin.astype(np.int64) + size
@@ -148,7 +185,8 @@ def covered_words(data: bytes, begin: np.ndarray, size: np.ndarray, hashes: np.n
     change = np.zeros(len(starts) + 1, dtype=np.int64)
     if len(begin):
         words = run_hashes(LETTERS[np.frombuffer(data, dtype=np.uint8)], starts, ends)
-        same = run_hashes(words, begin, end) ^ mixed((end - begin).astype(np.uint64)) == hashes
+        own = run_hashes(words, begin, end) ^ mixed((end - begin).astype(np.uint64))
+        same = own.view(np.int64) >> 32 == hashes
         np.add.at(change, begin[same], 1)
         np.add.at(change, end[same], -1)
     covered = np.concatenate([[False], np.cumsum(change[:-1]) > 0, [False]])
@@ -166,7 +204,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     column's name are replaced. An empty table gives an empty one.
     """
     texts = docs.select(document_key(docs).alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    repeated = repeated_stretches(texts, window).select(F.col("key").alias("__key"), F.col("stretches").alias("__stretches"))
+    repeated = written(repeated_stretches(texts, window).select(
+        F.col("key").alias("__key"), F.col("stretches").alias("__stretches")), "repeated")
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "removed")]
     names = [*columns, "n_words", "n_removed", "removed"]
     spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
@@ -177,9 +216,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             for text, own in zip(batch["text"].to_pylist(), batch["__stretches"], strict=True):
                 rows = own.values
                 begin, size, hashes = (np.array([], dtype=np.int64) if rows is None else rows.field(f).to_numpy(zero_copy_only=False)
-                                       for f in ("begin", "size", "one"))
+                                       for f in ("begin", "size", "hash"))
                 data = (text or "").encode("utf-8")
-                starts, firsts, ends = covered_words(data, begin, size, hashes.view(np.uint64))
+                starts, firsts, ends = covered_words(data, begin, size, hashes)
                 if len(firsts):
                     cuts = np.append(starts, len(data))
                     kept = zip([0, *cuts[ends]], [*cuts[firsts], len(data)], strict=True)
@@ -195,8 +234,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     kinds = dict(docs.dtypes)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), "n_words long, n_removed long",
                         "removed array<struct<first: long, end: long>>"])
-    return (docs.withColumn("__key", document_key(docs)).join(repeated, "__key", "left")
-            .select(*columns, "__stretches").mapInArrow(clean, schema))
+    concerned = hash_set(repeated.select(F.xxhash64("__key").alias("code")), "code")
+
+    def only(wanted: bool) -> DataFrame:
+        """The documents that may have repeated passages, or the others, which need not travel to meet any."""
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(in_set(concerned, batch["__code"].to_numpy().view(np.uint64)) == wanted))
+
+        keyed = docs.select(*columns, document_key(docs).alias("__key")).withColumn("__code", F.xxhash64("__key"))
+        return keyed.mapInArrow(choose, keyed.schema)
+
+    met = only(True).join(repeated, "__key", "left").select(*columns, "__stretches")
+    apart = only(False).select(*columns, F.lit(None).cast(repeated.schema["__stretches"].dataType).alias("__stretches"))
+    return met.union(apart).mapInArrow(clean, schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,8 @@ def test_only_words_with_the_right_hash_are_removed():
     data = b"one two three four"
     one = repeats.Block([data], 3)
     good, _ = one.hashes(np.array([0]), np.array([3]))
-    for hashes, expected in ((good, [3]), (good + np.uint64(1), [])):
+    good = good.view(np.int64) >> 32
+    for hashes, expected in ((good, [3]), (good + 1, [])):
         _, firsts, ends = repeats.covered_words(data, np.array([0]), np.array([3]), hashes)
         assert (ends - firsts).tolist() == expected
 
