@@ -6,7 +6,10 @@ often so the fuller it is. Operators therefore use it to leave work out early, n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,12 @@ def hash_set(rows: DataFrame, column: str, bits: int = 64) -> np.ndarray:
     members = np.zeros(1 << (SET_BITS - 6), dtype=np.uint64)
     members[words["word"].to_numpy()] = words["slots"].to_numpy().view(np.uint64)
     return members
+
+
+def only_members(rows: DataFrame, code: str, members: np.ndarray, wanted: bool = True) -> DataFrame:
+    """The rows whose hash in the column ``code`` may be a member, or else the others; no shuffle is needed."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_set(members, batch[code].to_numpy().view(np.uint64)) == wanted))
+
+    return rows.mapInArrow(choose, rows.schema)

@@ -20,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.hash_sets import hash_set, in_set
+from draftlens.llm.hash_sets import hash_set, in_set, only_members
 from draftlens.llm.tables import corpus_table, document_key, written
 from draftlens.llm.words import LETTERS, mixed, run_hashes, word_bounds
 
 WINDOW_WORDS, ANCHOR_WORDS = 13, 5
 #: Texts looked at together, in bytes, and paths that a task gathers before it adds them up.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 GATHERED_PATHS = 1 << 20
+#: Texts that are cleaned together.
+CLEANED_ROWS = 500
 #: The part of an anchor's hash that counts; anchors only say where to look closer, and short numbers travel lighter.
 ANCHOR_BITS = np.uint64(2**64 - 2**24)
 #: A second hash of the same words, independent of the first.
@@ -211,7 +213,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spans = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows.slice(at, CLEANED_ROWS) for rows in batches for at in range(0, rows.num_rows, CLEANED_ROWS)):
             texts, words, lost, removed = [], [], [], []
             for text, own in zip(batch["text"].to_pylist(), batch["__stretches"], strict=True):
                 rows = own.values
@@ -236,17 +238,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                         "removed array<struct<first: long, end: long>>"])
     concerned = hash_set(repeated.select(F.xxhash64("__key").alias("code")), "code")
 
-    def only(wanted: bool) -> DataFrame:
-        """The documents that may have repeated passages, or the others, which need not travel to meet any."""
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(in_set(concerned, batch["__code"].to_numpy().view(np.uint64)) == wanted))
-
-        keyed = docs.select(*columns, document_key(docs).alias("__key")).withColumn("__code", F.xxhash64("__key"))
-        return keyed.mapInArrow(choose, keyed.schema)
-
-    met = only(True).join(repeated, "__key", "left").select(*columns, "__stretches")
-    apart = only(False).select(*columns, F.lit(None).cast(repeated.schema["__stretches"].dataType).alias("__stretches"))
+    keyed = docs.select(*columns, document_key(docs).alias("__key")).withColumn("__code", F.xxhash64("__key"))
+    # Documents without repeated passages need not travel to meet any.
+    met = only_members(keyed, "__code", concerned).join(repeated, "__key", "left").select(*columns, "__stretches")
+    nothing = F.lit(None).cast(repeated.schema["__stretches"].dataType).alias("__stretches")
+    apart = only_members(keyed, "__code", concerned, wanted=False).select(*columns, nothing)
     return met.union(apart).mapInArrow(clean, schema)
 
 
