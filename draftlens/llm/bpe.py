@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.tables import corpus_table
-from draftlens.llm.tokens import MEMO_PARTS, SPLIT_PATTERN, WordMemo, ranks_path, read_ranks
+from draftlens.llm.tokens import KEPT_LENGTH, MEMO_PARTS, SPLIT_PATTERN, WordMemo, ranks_path, read_ranks
 
 class BytePairEncoder(WordMemo):
     """Encodes and decodes with one file of ranks."""
@@ -29,6 +29,7 @@ class BytePairEncoder(WordMemo):
         super().__init__()
         self.ranks = read_ranks(path)
         self.token_bytes = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        self.longest_token = max(map(len, self.ranks))
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, token)
@@ -67,7 +68,7 @@ class BytePairEncoder(WordMemo):
 
     def longest(self, word: str, start: int) -> str:
         """The longest token found at ``start``. Every single byte is a token, so there is one."""
-        return next(self.automaton.iter_long(word, start))[1]
+        return next(self.automaton.iter_long(word[start:start + self.longest_token]))[1]
 
     def tokens(self, word: str) -> list[str]:
         """The tokens of one word, given as Latin-1 characters."""
@@ -100,7 +101,9 @@ class BytePairEncoder(WordMemo):
                 if len(self.words) >= MEMO_PARTS // 2:
                     self.words.clear()
                 tokens = self.tokens(word.encode("utf-8").decode("latin-1"))
-                known = self.words[word] = np.array([self.ranks[t] for t in tokens], dtype="<u4").tobytes()
+                known = np.array([self.ranks[t] for t in tokens], dtype="<u4").tobytes()
+                if len(word) <= KEPT_LENGTH:
+                    self.words[word] = known
             out.append(known)
         return b"".join(out)
 

@@ -109,10 +109,14 @@ class Graph:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding of the rows that can be compared: no null or non-finite components, not all zero."""
+    """vec_id and embedding of the rows that can be compared: no null or non-finite components, not all zero.
+
+    Repeated rows count once.
+    """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.select("vec_id", "embedding").where(
-        F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    ).distinct()
 
 
 def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1) -> DataFrame:

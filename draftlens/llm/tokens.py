@@ -19,6 +19,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_PARTS = 500_000
+#: Longer parts, such as whole texts without spaces, are not kept, so a memo has a bound in bytes too.
+KEPT_LENGTH = 64
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -55,11 +57,14 @@ class WordMemo:
         if any(not part or part[0].isspace() for part in new):
             first, *rest = WORD_START.split(text)
             new = set(rest).difference(self.known)
+        long = {part: self.ids(" " + part) for part in new if len(part) > KEPT_LENGTH}
         if len(self.known) + len(new) > MEMO_PARTS:
             self.known.clear()
             new = set(rest)
-        if new:
+        if new := new.difference(long):
             self.learn(new)
+        if long:
+            return self.ids(first) + b"".join(long[part] if part in long else self.known[part] for part in rest)
         return self.ids(first) + b"".join(map(self.known.__getitem__, rest))
 
 
