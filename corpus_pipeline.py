@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm import near_duplicates, packing, quality, repeats
-from draftlens.llm.tables import corpus_table, written
+from draftlens.llm.tables import corpus_table, document_key, written
 
 LEAST_QUALITY = 0.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier takes for bad ones."""
+    """Drop documents that the quality classifier takes for bad ones. A null text is judged as an empty one."""
     model = quality.train(docs, corpus_table(spark, sf_dir, "labels"))
-    scored = quality.score_texts(docs, model, keep=tuple(docs.columns))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    # The documents may have a score of their own.
+    named = docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c != "text"})
+    scored = quality.score_texts(named, model, keep=tuple(named.columns))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select(*named.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest doc_id."""
+    """Of each group of near duplicates, keep the document with the smallest doc_id, and of repeated rows one."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select("doc_id").distinct()
-    kept = first.withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(document_key(groups).alias("__key")).distinct()
+    return docs.withColumn("__key", document_key(docs)).join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
