@@ -27,7 +27,7 @@ from draftlens.llm.words import LETTERS, mixed, run_hashes, word_bounds
 WINDOW_WORDS, ANCHOR_WORDS = 13, 5
 #: Texts looked at together, in bytes, and paths that a task gathers before it adds them up.
 BLOCK_BYTES = 1 << 19
-GATHERED_PATHS = 1 << 20
+GATHERED_PATHS = 1 << 18
 #: Texts that are cleaned together.
 CLEANED_ROWS = 500
 #: The part of an anchor's hash that counts; anchors only say where to look closer, and short numbers travel lighter.
@@ -238,12 +238,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                         "removed array<struct<first: long, end: long>>"])
     concerned = hash_set(repeated.select(F.xxhash64("__key").alias("code")), "code")
 
+    def clean_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from clean(batch.filter(pa.array(~in_set(concerned, batch["__code"].to_numpy().view(np.uint64)))) for batch in batches)
+
     keyed = docs.select(*columns, document_key(docs).alias("__key")).withColumn("__code", F.xxhash64("__key"))
-    # Documents without repeated passages need not travel to meet any.
     met = only_members(keyed, "__code", concerned).join(repeated, "__key", "left").select(*columns, "__stretches")
+    # Documents without repeated passages need not travel to meet any.
     nothing = F.lit(None).cast(repeated.schema["__stretches"].dataType).alias("__stretches")
-    apart = only_members(keyed, "__code", concerned, wanted=False).select(*columns, nothing)
-    return met.union(apart).mapInArrow(clean, schema)
+    apart = keyed.select(*columns, "__code", nothing)
+    return met.mapInArrow(clean, schema).union(apart.mapInArrow(clean_others, schema))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
