@@ -3,25 +3,32 @@
 Nobody needs to collect bad texts: the unlabelled ones hold good and bad in a proportion, the class prior, that is
 estimated. The risk of calling an unlabelled text bad, less the part of it that good texts explain, estimates the
 risk on bad texts. That part cannot be negative, so training steps back wherever the estimate is.
+
+Training reads all texts: their features are written once, and each step sums over them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.llm.tables import corpus_table
+from draftlens.llm.tables import corpus_table, written
 from draftlens.llm.words import shingle_hashes, word_hashes
 
-#: The classifier is fitted on at most so many texts of each kind.
-TRUSTED_TEXTS, UNLABELLED_TEXTS = 10_000, 20_000
 FOLDS, HELD_OUT_FOLD = 3, 1
-HIDDEN, STEPS, BATCH, RATE, DECAY = 24, 3_000, 512, 0.005, 1e-4
+#: Features count up to so many standard deviations.
+WIDEST = 4
+#: Newton steps, how often one is halved, the gain that ends them, and the weight of large weights in the risk.
+STEPS, HALVINGS, LEAST_GAIN, DECAY = 12, 5, 1e-5, 0.03
+#: Margins are counted in so many bins between these bounds.
+MARGINS, BINS = 15, 3_000
+#: A share measured on n texts is off by more than this over the root of n in one of twenty cases.
+DOUBT = np.sqrt(np.log(40) / 2)
 MARKS = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
 
 
@@ -47,55 +54,23 @@ def text_features(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One hidden layer over standardised features."""
+    """A logistic model over standardised features and their squares."""
 
     mean: np.ndarray
     scale: np.ndarray
-    layers: tuple[np.ndarray, ...]
+    weights: np.ndarray
+
+    def terms(self, features: np.ndarray) -> np.ndarray:
+        """What the weights belong to: a constant, each feature and its square, so that either extreme can count."""
+        x = np.clip((features - self.mean) / self.scale, -WIDEST, WIDEST)
+        return np.hstack([np.ones((len(x), 1)), x, x * x / WIDEST])
+
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        return self.terms(features) @ self.weights
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The probability that each text is a good one."""
-        margin, _ = _forward(np.clip((features - self.mean) / self.scale, -8, 8), self.layers)
-        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-
-
-def _forward(x: np.ndarray, layers: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    first, bias, second, offset = layers
-    hidden = np.tanh(x @ first + bias)
-    return hidden @ second + offset[0], hidden
-
-
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 5) -> QualityModel:
-    """Minimise the non-negative positive-unlabelled risk under the logistic loss."""
-    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
-    good, web = (np.clip((x - mean) / scale, -8, 8) for x in (trusted, unlabelled))
-    draw = np.random.default_rng(seed)
-    width = good.shape[1]
-    layers = [draw.normal(0, width ** -0.5, (width, HIDDEN)), np.zeros(HIDDEN), draw.normal(0, HIDDEN ** -0.5, HIDDEN),
-              np.zeros(1)]
-    speed, size = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers]
-    for step in range(1, STEPS + 1):
-        x = np.concatenate([good[draw.integers(0, len(good), BATCH)], web[draw.integers(0, len(web), BATCH)]])
-        margin, hidden = _forward(x, tuple(layers))
-        chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-        as_bad = np.logaddexp(0, margin)
-        # Slopes of the loss by the margin: chance - 1 where a text should count as good, chance where as bad.
-        slope = np.zeros(2 * BATCH)
-        if as_bad[BATCH:].mean() - prior * as_bad[:BATCH].mean() >= 0:
-            slope[:BATCH] = prior * (chance[:BATCH] - 1) - prior * chance[:BATCH]
-            slope[BATCH:] = chance[BATCH:]
-        else:
-            slope[:BATCH] = prior * chance[:BATCH]
-            slope[BATCH:] = -chance[BATCH:]
-        slope /= BATCH
-        back = np.outer(slope, layers[2]) * (1 - hidden ** 2)
-        rate = RATE * (1 - step / (STEPS + 1))
-        for i, g in enumerate((x.T @ back, back.sum(0), hidden.T @ slope, slope.sum(keepdims=True))):
-            g = g + DECAY * layers[i]
-            speed[i] = 0.9 * speed[i] + 0.1 * g
-            size[i] = 0.999 * size[i] + 0.001 * g * g
-            layers[i] = layers[i] - rate * speed[i] / (1 - 0.9 ** step) / (np.sqrt(size[i] / (1 - 0.999 ** step)) + 1e-8)
-    return QualityModel(mean, scale, tuple(layers))
+        return 1 / (1 + np.exp(-np.clip(self.margins(features), -30, 30)))
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -103,36 +78,117 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(FOLDS))
 
 
-def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> QualityModel:
-    """Fit on texts labelled good outside the held-out fold and on texts without any label.
+def training_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """trusted and features: texts labelled good outside the held-out fold, and all texts without any label."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [text_features(t.as_py() or "") for t in batch["text"]]
+            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            flat = pa.array(np.concatenate(rows) if rows else np.array([], dtype=np.float32))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "features"])
+
+    known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.min((F.col("quality") == 1) & (fold() != HELD_OUT_FOLD)).alias("trusted"))
+    # The features are narrow, so the texts themselves need not meet the labels.
+    described = docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {dict(docs.dtypes)['doc_id']}, features array<float>")
+    return described.join(known, "doc_id", "left").where("trusted IS NULL OR trusted").select(
+        F.coalesce("trusted", F.lit(False)).alias("trusted"), "features")
+
+
+def summed(rows: DataFrame, part: Callable[[np.ndarray, bool], np.ndarray]) -> np.ndarray:
+    """The sums over all unlabelled texts, then over all trusted ones, of what ``part`` gives for the features of some."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [0, 0]
+        for batch in batches:
+            if batch.num_rows:
+                features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                trusted = batch["trusted"].to_numpy(zero_copy_only=False)
+                sums = [total + part(features[trusted == kind], kind) for kind, total in zip((False, True), sums, strict=True)]
+        if not isinstance(sums[0], int):
+            flat = np.concatenate(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["at", "amount"])
+
+    totals = rows.mapInArrow(add, "at long, amount double").groupBy("at").agg(F.sum("amount").alias("amount")).toArrow()
+    return totals["amount"].to_numpy()[np.argsort(totals["at"].to_numpy())]
+
+
+def fit(rows: DataFrame, start: QualityModel, prior: float) -> QualityModel:
+    """Minimise the non-negative positive-unlabelled risk under the logistic loss by Newton's method.
 
-    The prior, unless given, is the share of good texts among the labels outside that fold. With no trusted text or
-    no unlabelled one, all documents of the other kind stand in for them.
+    Each step sums losses and slopes over all texts. A step that makes the estimated risk on bad texts negative, or the
+    whole risk larger, is halved.
     """
-    known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-    learnt = known.where(fold() != HELD_OUT_FOLD)
-    if prior is None:
-        prior = min(0.98, max(0.02, learnt.agg(F.avg("quality")).first()[0] or 0.5))
+    width = len(start.weights)
+
+    def risks(model: QualityModel) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """The risk, its part on bad texts, its slope and its curvature."""
+        def part(features: np.ndarray, trusted: bool) -> np.ndarray:
+            terms = model.terms(features)
+            margin = terms @ model.weights
+            count = [len(margin), np.logaddexp(0, margin).sum(), np.logaddexp(0, -margin).sum()]
+            if trusted:
+                return np.concatenate([count, terms.sum(0)])
+            chance = 1 / (1 + np.exp(-margin))
+            return np.concatenate([count, chance @ terms, ((terms.T * (chance * (1 - chance))) @ terms).ravel()])
+
+        web, good = np.split(summed(rows, part), [3 + width + width * width])
+        web, good = web / web[0], good / good[0]
+        bad = web[1] - prior * good[1]
+        slope = web[3:3 + width] - prior * good[3:] + DECAY * model.weights
+        curve = web[3 + width:].reshape(width, width) + DECAY * np.eye(width)
+        return prior * good[2] + bad + DECAY / 2 * model.weights @ model.weights, bad, slope, curve
+
+    best, (least, _, slope, curve) = start, risks(start)
+    for _ in range(STEPS):
+        step = np.linalg.solve(curve, slope)
+        for _ in range(HALVINGS):
+            model = replace(best, weights=best.weights - step)
+            risk, bad, slope, curve = risks(model)
+            if bad >= 0 and risk <= least:
+                break
+            step = step / 2
+        else:
+            break
+        gain, best, least = least - risk, model, risk
+        if gain < LEAST_GAIN:
+            break
+    return best
 
-    def some(rows: DataFrame, most: int) -> DataFrame:
-        return rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
-    trusted = some(learnt.where("quality = 1"), TRUSTED_TEXTS).withColumn("trusted", F.lit(True))
-    web = some(docs.join(known, "doc_id", "left_anti"), UNLABELLED_TEXTS).withColumn("trusted", F.lit(False))
+def class_prior(rows: DataFrame, model: QualityModel) -> float:
+    """The share of good texts among the unlabelled ones, from how both kinds score.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [text_features(t.as_py() or "").tolist() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["trusted"], pa.array(rows, pa.list_(pa.float32()))],
-                                             names=["trusted", "features"])
-
-    found = (docs.select("doc_id", "text").join(F.broadcast(trusted.union(web)), "doc_id").select("text", "trusted")
-             .mapInArrow(describe, "trusted boolean, features array<float>").toPandas())
-    if found.empty:
-        found.loc[0] = [True, text_features("")]
-    features, is_trusted = np.stack(found["features"].to_list()), found["trusted"].to_numpy(dtype=bool)
-    good, web_texts = features[is_trusted], features[~is_trusted]
-    return fit(good if len(good) else web_texts, web_texts if len(web_texts) else good, prior)
+    Above any margin, good texts alone make up the share times as many of the unlabelled texts as of the trusted ones.
+    Where the fewest bad ones join them, the ratio of the two comes closest to the share. The margin is
+    the one with the smallest upper bound of the ratio, since few texts give an uncertain one.
+    """
+    def part(features: np.ndarray, trusted: bool) -> np.ndarray:
+        return np.histogram(np.clip(model.margins(features), -MARGINS, MARGINS), BINS, (-MARGINS, MARGINS))[0].astype(float)
+
+    web, good = (np.cumsum(counts[::-1]) for counts in np.split(summed(rows, part), 2))
+    doubt = (web[-1] ** -0.5 + good[-1] ** -0.5) * DOUBT
+    web, good = (counts[good > 0] / counts[-1] for counts in (web, good))
+    return float(np.clip((web / good)[np.argmin((web + doubt) / good)], 0.02, 0.98))
+
+
+def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> QualityModel:
+    """Fit on all texts labelled good outside the held-out fold and all texts without any label.
+
+    The prior, the share of good texts among the unlabelled ones, is estimated from these texts unless it is given.
+    Without a trusted text or an unlabelled one there is nothing to learn, and every text scores 0.5. A null text counts
+    as empty, repeated rows count as often as they are there, and a document with several labels is trusted if all are good.
+    """
+    rows = written(training_features(docs, labels), "quality-features")
+    width = len(text_features(""))
+    sums = summed(rows, lambda x, _: np.concatenate([[len(x)], x.sum(0, dtype=float), np.square(x, dtype=float).sum(0)]))
+    blank = QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width + 1))
+    if not len(sums) or not sums[0] or not sums[2 * width + 1]:
+        return blank
+    mean, square = sums[1:width + 1] / sums[0], sums[width + 1:2 * width + 1] / sums[0]
+    blank = replace(blank, mean=mean, scale=np.sqrt(np.maximum(square - mean ** 2, 0)) + 1e-3)
+    if prior is None:
+        prior = class_prior(rows, fit(rows, blank, 0.5))
+    return fit(rows, blank, prior)
 
 
 def score_texts(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -15,6 +15,29 @@ def test_classifier_separates_held_out_texts(spark, data_dir):
     assert (rows.predicted == rows.quality).mean() > 0.9
 
 
+def test_classifier_estimates_the_share_of_good_texts(spark):
+    draw = np.random.default_rng(8)
+    good = [" ".join(draw.choice(["river", "stone", "answer", "walks", "slowly", "home"], 80)) + "." for _ in range(900)]
+    bad = [" ".join(draw.choice(["BUY", "NOW!!", "$$$", "77", "click>>"], 80)) for _ in range(180)]
+    docs = spark.createDataFrame([*enumerate(good + bad), (None, None), (5, good[5])], "doc_id long, text string")
+    # 480 good texts are labelled; 420 good ones, the 180 bad ones and one without an id are not.
+    labels = spark.createDataFrame([*((i, 1) for i in range(480)), (None, 0), (7, None)], "doc_id long, quality int")
+    rows = quality.training_features(docs, labels)
+    assert rows.where("NOT trusted").count() == 601
+    model = quality.train(docs, labels)
+    assert abs(quality.class_prior(rows, model) - 0.7) < 0.05
+    scores = {r.doc_id: r.score for r in quality.score_texts(docs, model).collect()}
+    assert min(scores[i] for i in range(900)) > 0.5 > max(scores[i] for i in range(900, 1080))
+
+
+def test_nothing_is_learnt_without_trusted_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    for some in (docs, docs.limit(0)):
+        scores = quality.score_texts(some, quality.train(some, no_labels)).collect()
+        assert [r.score for r in scores] == [0.5] * some.count()
+
+
 def test_domain_scores_tell_the_corpora_apart(spark):
     draw = np.random.default_rng(2)
     rows = [(i, " ".join(f"{'a' if i % 2 else 'b'}{w}" for w in draw.integers(0, 40, 60))) for i in range(80)]
