@@ -10,6 +10,7 @@ until no mistake is left. Its size follows the list, not the corpus, so every ta
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -82,9 +83,12 @@ def split_urls(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.translate(host, UPPER, LOWER).alias("host"), path.alias("path"))
 
 
-def candidate_keys(host: str, path: str, path_lengths: list[int]) -> list[str]:
-    """Every rule that could fit, longest first: the host and its parent domains with each beginning of the path."""
-    labels = host.split(".")
+def candidate_keys(host: str, path: str, path_lengths: list[int], most_labels: int = sys.maxsize) -> list[str]:
+    """Every rule that could fit, longest first: the host and its parent domains with each beginning of the path.
+
+    Domains of more labels than any rule has are left out, so a long host gives no more keys than others.
+    """
+    labels = host.rsplit(".", most_labels)[-most_labels:]
     hosts = [".".join(labels[i:]) for i in range(len(labels))]
     return sorted((h + path[:n] for h in hosts for n in path_lengths if n <= len(path)), key=lambda k: (-len(k), k))
 
@@ -93,7 +97,11 @@ def path_lengths(rules: Iterable[str]) -> list[int]:
     return sorted({len(rule) - (rule + "/").index("/") for rule in rules})
 
 
-def build_cascade(parts: DataFrame, listed: Iterable[str], lengths: list[int]) -> Cascade:
+def most_labels(rules: Iterable[str]) -> int:
+    return max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=1)
+
+
+def build_cascade(parts: DataFrame, listed: Iterable[str], lengths: list[int], labels: int = sys.maxsize) -> Cascade:
     """A cascade that is exact for every candidate key of the given hosts and paths.
 
     The first level's share of mistakes is set so that over the whole corpus they are about as many as the listed
@@ -107,7 +115,7 @@ def build_cascade(parts: DataFrame, listed: Iterable[str], lengths: list[int]) -
     def mistakes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = {k for host, path in zip(*(c.to_pylist() for c in batch.columns), strict=True)
-                    for k in candidate_keys(host, path, lengths)}
+                    for k in candidate_keys(host, path, lengths, labels)}
             hashes = key_hashes(keys)
             taken = hashes[first.holds(hashes) & ~np.isin(hashes, inside)]
             yield pa.RecordBatch.from_arrays([pa.array(taken.view(np.int64))], names=["key"])
@@ -128,15 +136,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     the pages may be any number. Repeated pages are judged alike, a null page_id is kept.
     """
     parts = split_urls(pages)
-    lengths = path_lengths(rules)
-    cascades = {v: build_cascade(parts, (r for r, own in rules.items() if own == v), lengths)
+    lengths, labels = path_lengths(rules), most_labels(rules)
+    cascades = {v: build_cascade(parts, (r for r, own in rules.items() if own == v), lengths, labels)
                 for v in sorted(set(rules.values()))}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, owners = [], []
             for row, (host, path) in enumerate(zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)):
-                own = candidate_keys(host, path, lengths)
+                own = candidate_keys(host, path, lengths, labels)
                 keys += own
                 owners += [row] * len(own)
             rule, verdict = [None] * batch.num_rows, [ALLOW] * batch.num_rows

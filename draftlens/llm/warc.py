@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ READ_BYTES = 1 << 18
 #: An archive is closed once it is this long.
 ARCHIVE_BYTES = 1 << 30
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE_NAME = re.compile(r"<urn:page:(-?\d+)>")
+HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d+)")
 PRINTABLE = "".join(map(chr, range(0x21, 0x7F)))
 RECORD_SCHEMA = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                  "refers_to long, intact boolean")
@@ -143,33 +146,50 @@ class Members:
         return rest
 
 
+def page_number(name: str) -> int | None:
+    """The page_id in a record's name; names given by other writers hold none."""
+    found = PAGE_NAME.fullmatch(name)
+    return int(found[1]) if found else None
+
+
 def read_records(stream: pa.NativeFile, keep_payload: bool = False) -> Iterator[dict]:
-    """The records of one archive in their order. ``intact`` says that framing and digests hold."""
+    """The records of one archive in their order, also of archives from other writers.
+
+    The payload of an HTTP message is what follows its head, that of another record, as ``warcinfo``, the whole block.
+    ``intact`` says that framing and all SHA-1 digests given hold. A revisit has the digest that it states, and the
+    length that its HTTP head states, if any.
+    """
     members = Members(stream)
     while members.open_next():
         fields = members.head()
         block, payload, parts = hashlib.sha1(), hashlib.sha1(), []
-        http, length = b"", None
+        in_head = fields.get("content-type", "").lower().startswith("application/http")
+        http, length = b"", 0
         for part in members.read(int(fields["content-length"])):
             block.update(part)
-            if length is None:
+            if in_head:
                 http += part
                 if b"\r\n\r\n" not in http:
                     continue
                 http, _, part = http.partition(b"\r\n\r\n")
-                length = int(http.lower().partition(b"content-length:")[2].partition(b"\r\n")[0])
+                in_head = False
             payload.update(part)
+            length += len(part)
             if keep_payload:
                 parts.append(part)
+        own, stated = (sha1_text(payload.digest()), sha1_text(block.digest())), []
+        for name in ("warc-payload-digest", "warc-block-digest"):
+            kind, _, digest = fields.get(name, "").partition(":")
+            stated.append(digest if kind.lower() == "sha1" else None)
         revisit = fields["warc-type"] == "revisit"
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        intact = (members.close() == b"\r\n\r\n" and "sha1:" + sha1_text(block.digest()) == fields["warc-block-digest"]
-                  and (revisit or sha1_text(payload.digest()) == digest))
-        page_id, refers_to = (fields.get(k, "").removeprefix("<urn:page:").removesuffix(">")
-                              for k in ("warc-record-id", "warc-refers-to"))
-        row = {"page_id": int(page_id) if page_id else None, "url": fields["warc-target-uri"], "payload_bytes": length,
-               "payload_digest": digest, "record_type": fields["warc-type"],
-               "refers_to": int(refers_to) if refers_to else None, "intact": intact}
+        if revisit:
+            found = HTTP_LENGTH.search(http)
+            own, length = (stated[0], own[1]), int(found[1]) if found else None
+        framed = members.close() == b"\r\n\r\n"
+        row = {"page_id": page_number(fields.get("warc-record-id", "")), "url": fields.get("warc-target-uri"),
+               "payload_bytes": length, "payload_digest": own[0], "record_type": fields["warc-type"],
+               "refers_to": page_number(fields.get("warc-refers-to", "")),
+               "intact": framed and all(s in (None, o) for s, o in zip(stated, own, strict=True))}
         yield row | ({"payload": b"".join(parts)} if keep_payload else {})
 
 

@@ -1,6 +1,7 @@
 """Url rules, archives and fingerprints on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import io
 
@@ -25,6 +26,14 @@ def test_rules_decide_by_the_longest_fit(spark):
     assert all(found[100 + i] == (None, "allow") for i in range(500))
 
 
+def test_long_hosts_give_few_keys(spark):
+    host = "a." * 20_000 + "example.com"
+    assert len(url_rules.candidate_keys(host, "/en/", [1, 4], 3)) == 6
+    pages = spark.createDataFrame([(1, f"http://{host}/en/"), (2, "http://" + "." * 9_000)], "page_id long, url string")
+    found = {r.page_id: r.rule for r in url_rules.judge_urls(pages, url_rules.PAGE_RULES).collect()}
+    assert found == {1: "example.com/en/", 2: None}
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     parts = spark.createDataFrame([(f"h{i}.org", "/") for i in range(3000)], "host string, path string")
     listed = [f"h{i}.org/" for i in range(0, 3000, 7)]
@@ -57,6 +66,30 @@ def test_damaged_and_cut_archives_are_noticed():
         list(warc.read_records(io.BytesIO(member[:-30])))
 
 
+def test_archives_of_other_writers_are_read():
+    def member(fields: dict[str, str], block: bytes) -> bytes:
+        head = "".join(f"{k}: {v}\r\n" for k, v in (fields | {"Content-Length": str(len(block))}).items())
+        return gzip.compress(f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n")
+
+    # Made-up records as crawlers write them: no page numbers, and not every header.
+    name, http = "<urn:uuid:6b1f8a3e-0000-4000-8000-000000000001>", "application/http; msgtype="
+    digest = base64.b32encode(hashlib.sha1(b"<p>").digest()).decode()
+    archive = b"".join([
+        member({"WARC-Type": "warcinfo", "WARC-Record-ID": name, "Content-Type": "application/warc-fields"}, b"software: x\r\n"),
+        member({"WARC-Type": "request", "WARC-Target-URI": "http://a/", "Content-Type": http + "request"}, b"GET / HTTP/1.1\r\n\r\n"),
+        member({"WARC-Type": "response", "WARC-Target-URI": "http://a/", "Content-Type": http + "response",
+                "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Block-Digest": "md5:0"}, b"HTTP/1.1 200 OK\r\n\r\n<p>"),
+        member({"WARC-Type": "revisit", "WARC-Refers-To": name, "WARC-Payload-Digest": f"sha1:{digest}",
+                "Content-Type": http + "response"}, b"HTTP/1.1 200 OK\r\n\r\n"),
+        member({"WARC-Type": "metadata"}, b""),
+    ])
+    rows = list(warc.read_records(io.BytesIO(archive), keep_payload=True))
+    assert [(r["record_type"], r["payload"], r["payload_bytes"]) for r in rows] == [
+        ("warcinfo", b"software: x\r\n", 13), ("request", b"", 0), ("response", b"<p>", 3), ("revisit", b"", None), ("metadata", b"", 0)]
+    assert all(r["intact"] and r["page_id"] is None and r["refers_to"] is None for r in rows)
+    assert rows[2]["payload_digest"] == rows[3]["payload_digest"] == digest
+
+
 def test_fingerprints_survive_edits_and_each_text_meets_the_next(spark):
     draw = np.random.default_rng(4)
     texts = {i * 3: " ".join(map(str, draw.integers(0, 10**6, 400))) for i in range(30)} | {1000: None, 1001: "", 1002: "é"}
