@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import team_rating_columns
 from draftlens.functions.constants import RECENT_FORM_COLUMNS
+from draftlens.sources.tables import latest_versions
 
 RECENT_N = 10
 
@@ -130,3 +131,23 @@ def leak_free_recent_form(history: DataFrame, columns: Sequence[str], n: int = R
         *[F.avg(c).over(w).alias(c) for c in columns],
     )
     return out.where(~F.col("_carried")).drop("_carried")
+
+
+def team_lineups(history: DataFrame, raw: DataFrame, n: int = RECENT_N) -> DataFrame:
+    """Each team's line-ups: games, wins, how many of the latest ``n`` games they played, and which is the current one.
+
+    ``raw`` holds the player rows; only those of the history's games are brought to their newest version. A game whose
+    players are not all known belongs to no line-up.
+    """
+    games = history.select("gameid", "side", "teamname", "date", "result")
+    players = raw.where("position != 'team'").select("gameid", "participantid", "side", "playerid", "ingested_at")
+    players = latest_versions(players.join(games.select("gameid").distinct(), "gameid", "left_semi"))
+    lineups = players.groupBy("gameid", "side").agg(
+        F.array_sort(F.collect_set("playerid")).alias("players"), F.count_if(F.col("playerid").isNull()).alias("unnamed"))
+    latest = recent_games(games, n).withColumnRenamed("rank", "recent")
+    rows = games.join(lineups.where("unnamed = 0"), ["gameid", "side"]).join(latest, ["gameid", "side", "teamname"], "left")
+    records = rows.groupBy("teamname", "players").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("result").cast("long").alias("wins"), F.count("recent").alias("recent"),
+        F.max(F.struct("date", "gameid", "side")).alias("newest"))
+    current = F.col("newest") == F.max("newest").over(Window.partitionBy("teamname"))
+    return records.select("teamname", "players", "games", "wins", "recent", current.alias("current"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftlens.functions.constants import DRAFT_COLUMNS, FORM_EARLY_OBJECTIVES, MODEL_MEASURES, MULTIKILL_PARTS
 from draftlens.operators import curate as ops
 from draftlens.operators.profile import missing_profile
+from draftlens.operators.revisions import value_changes
 from draftlens.session import work_path
 from draftlens.sources.files import publish_csv, published_csv
 from draftlens.sources.tables import draft_fixes, major_team_games, match_rows
@@ -132,3 +133,8 @@ def export_team_games_csv(spark: SparkSession, root: str, out: str | None = None
     out = out or work_path(spark, "csv_export")
     publish_csv(table, out)
     return published_csv(spark, out, table.schema).select(*EXPORTED_COLUMNS)
+
+
+def audit_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that changed when a game was sent again, to see why statistics moved."""
+    return value_changes(match_rows(spark, root))

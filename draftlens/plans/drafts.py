@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.functions.constants import DRAFT_COLUMNS
 from draftlens.operators import drafts as ops
+from draftlens.operators import names
 from draftlens.operators import requests as req
 from draftlens.operators.curate import apply_draft_corrections
+from draftlens.operators.similar_drafts import similar_drafts
+from draftlens.session import work_path
 from draftlens.sources.tables import draft_fixes, history, major_team_games, match_requests, match_rows
 
 
@@ -123,3 +126,18 @@ def suggest_missing_picks(spark: SparkSession, root: str) -> DataFrame:
     """Champions that may fill the empty pick slots of major-league drafts, taken from the player rows."""
     raw = match_rows(spark, root)
     return ops.missing_pick_candidates(major_team_games(raw), raw)
+
+
+def find_similar_drafts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten past drafts most like each requested one, and how they ended."""
+    return similar_drafts(match_requests(spark, root), corrected_drafts(spark, root, "date"))
+
+
+def repair_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Match requests with misspelt names repaired; names nobody knows are written to ``unresolved`` under ``out``."""
+    out = out or work_path(spark, "repaired_requests")
+    found = names.repaired_names(match_requests(spark, root), names.known_names(match_rows(spark, root)))
+    found.write.mode("errorifexists").parquet(f"{out}/names")
+    written = spark.read.parquet(f"{out}/names")
+    written.where("unresolved").select("request_id", "kind", "place", "name").write.mode("errorifexists").parquet(f"{out}/unresolved")
+    return names.repaired_requests(written)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.operators import metrics as ops
+from draftlens.operators.calibration import calibrated_probabilities
 from draftlens.sources.tables import read_table
 
 
@@ -47,3 +48,8 @@ def best_search_candidate(spark: SparkSession, root: str) -> DataFrame:
 def top_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The ``k`` most important features of each tree model."""
     return ops.top_features(read_table(spark, root, "feature_importances"), k)
+
+
+def calibrate_win_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """What each model's win probabilities are worth in games that it was not trained on."""
+    return calibrated_probabilities(read_table(spark, root, "model_scores").where("subset = 'test'"))

@@ -11,6 +11,7 @@ from draftlens.functions.constants import (
     HISTORY_LEAGUE,
     METADATA_COLUMNS,
     MODEL_FEATURES,
+    MODEL_MEASURES,
     PICK_COLUMNS,
     PICK_STAT_COLUMNS,
     PERFORMANCE_GROUPS,
@@ -18,6 +19,7 @@ from draftlens.functions.constants import (
 )
 from draftlens.operators import curate as cur
 from draftlens.operators import drafts as dr
+from draftlens.operators import drift
 from draftlens.operators import features as ops
 from draftlens.operators.profile import null_counts
 from draftlens.plans.curation import curated_table
@@ -143,3 +145,9 @@ def split_column_groups(spark: SparkSession, root: str, out: str | None = None)
     total, nulls = null_counts(rows, rows.columns)
     filled = [(g, c, i, total - nulls.get(c, 0)) for g, cols in RAW_COLUMN_GROUPS.items() for i, c in enumerate(cols)]
     return spark.createDataFrame(filled, "group string, column_name string, position int, filled long")
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's games have moved from all earlier ones in each measure that the models use."""
+    rows = written_training_table(spark, root).where("date IS NOT NULL")
+    return drift.feature_drift(rows.select(F.date_format("date", "yyyy-MM").alias("month"), *MODEL_MEASURES), MODEL_MEASURES)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.functions.constants import FEATURE_GROUPS, RECENT_FORM_COLUMNS
 from draftlens.operators import form as ops
+from draftlens.operators.strength import fit_strengths, team_meetings
 from draftlens.plans.drafts import history_with_pick_stats, lck_history
+from draftlens.session import work_path
+from draftlens.sources.tables import major_team_games, match_rows
 
 
 def recent_games(spark: SparkSession, root: str, n: int = ops.RECENT_N) -> DataFrame:
@@ -41,3 +44,19 @@ def team_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def leak_free_recent_form(spark: SparkSession, root: str, n: int = ops.RECENT_N) -> DataFrame:
     """Each history game's mean of the team's previous ``n`` games, never the game itself."""
     return ops.leak_free_recent_form(lck_history(spark, root), FEATURE_GROUPS["overall_performance"], n)
+
+
+def team_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's line-ups with their records, and whether recent form comes from the current one."""
+    return ops.team_lineups(lck_history(spark, root), match_rows(spark, root))
+
+
+def team_strength(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All major-league teams on one scale; the Blue side's advantage is written to ``side_advantage`` under ``out``.
+
+    The fit reads one row for each two teams that met, however many games they played.
+    """
+    out = out or work_path(spark, "team_strength")
+    rated, advantage = fit_strengths(team_meetings(major_team_games(match_rows(spark, root))).toPandas())
+    spark.createDataFrame([(advantage,)], "advantage double").write.mode("errorifexists").parquet(f"{out}/side_advantage")
+    return spark.createDataFrame(rated, "teamname string, games long, wins long, expected_wins double, strength double")
