@@ -19,11 +19,14 @@ def draft_features(drafts: DataFrame, vocabulary: DataFrame, means: DataFrame, f
     """``drafts`` (teamname, pick1..pick5) of teams in ``form``, with the 55 features of a proposed draft.
 
     A team's pick statistics are one map, bounded by slots and champions, so every draft takes a single join for them.
+    There are far more drafts than teams, but Spark cannot tell, as each request becomes many drafts. So the teams' rows
+    are marked as the ones to send around.
     """
     per_team = means.groupBy("teamname").agg(F.map_from_entries(F.collect_list(F.struct(
         F.struct("slot", "champion"), F.struct("winrate", "count")))).alias("_means"))
     measures = form.select("teamname", *MODEL_MEASURES)
-    rows = encode_features(drafts, vocabulary).join(measures, "teamname").join(per_team, "teamname", "left")
+    rows = encode_features(drafts, vocabulary).join(F.broadcast(measures), "teamname").join(
+        F.broadcast(per_team), "teamname", "left")
     found = {n: F.col("_means")[F.struct(F.lit(n).alias("slot"), F.col(f"pick{n}").alias("champion"))] for n in PICK_SLOTS}
     stats = [F.coalesce(found[n][field], F.lit(0.0)) for field in ("winrate", "count") for n in PICK_SLOTS]
     rows = rows.withColumns(dict(zip(PICK_STAT_COLUMNS, stats, strict=True)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.functions.constants import MODEL_FEATURES, PICK_SLOTS
+from draftlens.functions.constants import MODEL_FEATURES, MODEL_MEASURES, PICK_SLOTS
 from draftlens.operators import recommend as rc
 from draftlens.plans import backtest, features, scoring
 from draftlens.session import work_path
@@ -42,6 +42,21 @@ def test_drafts_and_ranks_equal_a_loop(spark, vocabulary):
     assert got == sorted(expected)
 
 
+def test_teams_are_sent_to_the_drafts_and_not_the_other_way(spark, vocabulary):
+    """A request becomes a draft for each champion, which does not show in the size that Spark expects."""
+    requests = [(i, i, "Blue", "T", ["a1", "a2", "a3", "a4", "a5"]) for i in range(50)]
+    drafts = rc.last_pick_drafts(spark.createDataFrame(
+        requests, "request_id long, match_id long, side string, teamname string, picks array<string>"), vocabulary)
+    # More teams than requests, made up for the test.
+    form = spark.createDataFrame([("T" if i == 0 else f"T{i}",) for i in range(1000)], "teamname string").select(
+        "teamname", *[F.rand(1).alias(m) for m in MODEL_MEASURES])
+    means = spark.createDataFrame([("T", 5, "a5", 0.5, 3.0)], "teamname string, slot int, champion string, winrate double, count double")
+    rows = rc.draft_features(drafts, vocabulary, means, form)
+    assert rows.count() == drafts.count() > 50
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_recommended_picks_of_real_requests(spark, data_dir):
     rows = scoring.recommend_last_pick(spark, str(data_dir / "sf0.1")).collect()
     assert rows and {r.rank for r in rows} == {1, 2, 3} and len({(r.request_id, r["rank"]) for r in rows}) == len(rows)
