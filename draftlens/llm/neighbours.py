@@ -22,7 +22,8 @@ SHARD_VECTORS = 3_000
 LINKS, BASE_LINKS = 16, 32
 #: How many nearest earlier vectors a new one picks its links from, and how many a search keeps in view.
 BUILD_WIDTH, SEARCH_WIDTH = 48, 96
-QUERY_BLOCK = 256
+#: Queries that meet a shard together, and groups that shards are dealt over.
+QUERY_BLOCK, MOST_GROUPS = 2_000, 256
 NEIGHBOURS, QUERY_STEP = 10, 100
 
 
@@ -149,13 +150,16 @@ def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1) -> DataFrame:
 def meetings(index: DataFrame, packed: DataFrame) -> DataFrame:
     """Every shard with every block of queries of its width.
 
-    Shards are dealt over as many groups as the session has shuffle partitions, and each block goes to every group, so
-    that many tasks search even if all vectors have one width.
+    Shards are dealt over groups, and each block goes to every group. Rows are few but long to work on, so the number of
+    tasks follows the number of shards, not their bytes. The copies of the blocks are never broadcast: they are as many
+    times larger than the queries as there are groups.
     """
-    groups = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = index.withColumn("group", F.pmod("shard", F.lit(groups)).cast("int"))
-    sent = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return dealt.join(sent, ["width", "group"]).select("width", "vectors", "layers", "ids", "queries")
+    groups = max(1, min(MOST_GROUPS, index.count()))
+    # Twice as many tasks as groups leave few tasks with several groups.
+    place = (2 * groups, "width", "group")
+    dealt = index.withColumn("group", F.pmod("shard", F.lit(groups)).cast("int")).repartition(*place)
+    sent = packed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(*place)
+    return dealt.join(sent.hint("merge"), ["width", "group"]).select("width", "vectors", "layers", "ids", "queries")
 
 
 def nearest(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

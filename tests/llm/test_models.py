@@ -95,3 +95,12 @@ def test_searches_spread_over_tasks(spark):
             spark.conf.set(name, value)
     assert sorted((r.ids, r.queries) for r in met) == [(i, q) for i in range(40) for q in range(3)]
     assert len({r.task for r in met}) > 2
+
+
+def test_searches_get_tasks_of_their_own_however_small_the_shards_are(spark):
+    """With Spark's own choices, few bytes would become one task, and blocks of queries would be broadcast many times over."""
+    index = spark.createDataFrame([(16, i, i, i, i) for i in range(40)], "width int, shard long, vectors long, layers long, ids long")
+    packed = spark.createDataFrame([(16, i, i) for i in range(3)], "width int, block long, queries long")
+    met = neighbours.meetings(index, packed)
+    assert len({r.task for r in met.selectExpr("spark_partition_id() AS task").collect()}) > 8
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
