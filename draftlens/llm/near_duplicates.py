@@ -9,6 +9,8 @@ Buckets can be huge, so they are not expanded into pairs. First each bucket comp
 others; the exact similarity of the texts decides. Texts that similarities connect are one group from then on, and only
 texts of different groups still need comparing. Small buckets then compare all of those. In large ones one text outside
 the largest group meets all others, and twice as many draws split the bucket for the next round, in which more similar texts stay together.
+That joins most groups with few comparisons. What is left of the large buckets is then compared in full: summaries of a
+few numbers rule out the pairs that cannot be similar enough, and the texts of all others decide.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ COPY_SETS, COPY_DRAWS = 4, 2
 TABLE_BITS = 16
 #: Values that a step of the sampling works on, so that they stay in the processor's cache.
 DRAWN_AT_ONCE = 1 << 15
+#: Texts whose summaries a task compares with those of as many others, and the numbers in a summary.
+BLOCK_TEXTS, SUMMARY_SLOTS = 2_000, 256
 #: A task that compares texts keeps the shingles of so many texts of at most so many characters.
 KEPT_TEXTS, KEPT_LENGTH = 2000, 10_000
 
@@ -217,6 +221,70 @@ def open_pairs(buckets: DataFrame, first: bool) -> DataFrame:
     return buckets.join(centres, "bucket").where("group != own").select(a.alias("a"), b.alias("b")).distinct()
 
 
+def summaries(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """key, weight and summary of each text. A summary adds up the weights of the runs in each of a few slots.
+
+    What two texts share weighs at most as much as the smaller sums of all slots together.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights, sums = [], []
+            for text in batch["text"]:
+                shingles, counts = text_shingles(text.as_py())
+                own = counts * rarity[slots(shingles)]
+                slot = (shingles & np.uint64(SUMMARY_SLOTS - 1)).astype(np.int64)
+                weights.append(own.sum())
+                # Rounded up, but for empty slots, so that the sums stay upper bounds.
+                short = (total := np.bincount(slot, own, SUMMARY_SLOTS)).clip(max=60_000).astype(np.float16)
+                short = np.where(total > 60_000, np.float16(np.inf), np.nextafter(short, np.float16(np.inf)))
+                sums.append(np.where(total > 0, short, np.float16(0)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(weights, pa.float64()), pa.array(sums, pa.binary())],
+                                             names=["key", "weight", "summary"])
+
+    return texts.mapInArrow(add, "key long, weight double, summary binary")
+
+
+def remaining_pairs(buckets: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """All pairs (a, b) of different groups in ``buckets`` but those whose summaries show that they are less similar.
+
+    Each bucket is dealt over blocks, and each two of its blocks meet on their own, so the work on one
+    bucket spreads over all tasks.
+    """
+    needed = hash_set(buckets.select(F.xxhash64("key").alias("code")), "code")
+    known = written(summaries(only_members(texts, "code", needed).dropDuplicates(["key"]), rarity), "summaries")
+    count = F.ceil(F.col("n") / BLOCK_TEXTS)
+    blocks = (buckets.join(known, "key").withColumn("count", count).withColumn("block", F.pmod(F.xxhash64("key"), "count"))
+              .groupBy("bucket", "count", "block").agg(F.collect_list(F.struct("key", "group", "weight", "summary")).alias("rows")))
+    blocks = written(blocks, "blocks")
+    place = (int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bucket", "low", "high")
+    low = blocks.select("bucket", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("count") - 1)).alias("high"),
+                        F.col("rows").alias("one")).repartition(*place)
+    high = blocks.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"), F.col("block").alias("high"),
+                         F.col("rows").alias("other")).repartition(*place)
+
+    def columns(rows: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        key, group, weight = (rows.values.field(c).to_numpy() for c in ("key", "group", "weight"))
+        sums = np.frombuffer(b"".join(rows.values.field("summary").to_pylist()), dtype=np.float16)
+        return key, group, weight, sums.reshape(-1, SUMMARY_SLOTS).astype(np.float32)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch["one"], batch["other"], strict=True):
+                keys, groups, weights, sums = columns(one)
+                b_keys, b_groups, b_weights, b_sums = columns(other)
+                for key, group, weight, own in zip(keys, groups, weights, sums, strict=True):
+                    # A lighter text can share no more than its own weight.
+                    near = np.flatnonzero((b_groups != group) & (np.minimum(b_weights, weight) * 1.0001 >= least * np.maximum(b_weights, weight)))
+                    shared = np.minimum(b_sums[near], own).sum(1) * 1.0001
+                    near = near[shared * (1 + least) >= least * (b_weights[near] + weight)]
+                    if len(near):
+                        b = b_keys[near]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(b, key)), pa.array(np.maximum(b, key))], names=["a", "b"])
+
+    return low.join(high.hint("merge"), ["bucket", "low", "high"]).select("one", "other").mapInArrow(
+        compare, "a long, b long").distinct()
+
+
 def merged_groups(groups: DataFrame, found: DataFrame) -> DataFrame:
     """``groups`` (key, group) after the groups of each found pair (a, b) became one."""
     a, b = (groups.select(F.col("key").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
@@ -268,6 +336,14 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
         large = buckets.where(F.col("n") > SMALL_BUCKET).select("key").distinct()
         signatures, level = signatures.join(large, "key", "left_semi"), level * 2
 
+    if texts is not None:
+        left = open_buckets(firsts.select("key", "bands"), groups, 1).where(F.col("n") > SMALL_BUCKET)
+        if not left.isEmpty():
+            pairs = written(remaining_pairs(left, texts, rarity, least), "pairs")
+            found = written(similar_pairs(pairs, texts, rarity, least), "similar")
+            if not found.isEmpty():
+                groups = merged_groups(groups, found)
+
     named = signed.select("key", "digest").join(firsts.select("digest", F.col("key").alias("first")), "digest")
     named = named.join(groups.select(F.col("key").alias("first"), "group"), "first")
     return named.select(F.nullif("key", F.lit(NO_ID)).alias("doc_id"), F.nullif("group", F.lit(NO_ID)).alias("group_id"))

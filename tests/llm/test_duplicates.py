@@ -83,6 +83,19 @@ def test_near_copies_link_in_a_group_with_a_third_of_all_rows(spark):
     assert groups == {**dict.fromkeys(range(100), 0), **{i: i for i in range(100, 300)}}
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    """Sixty pairs of near copies that all share half of their words, so that they meet in the same large buckets."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 25)
+    shared, texts = words(20, 200), []
+    for i in range(60):
+        text = shared + words(2000 + i, 60)
+        texts += [text, [*text[:230], "changed", *text[231:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i - i % 2 for i in range(120)}
+
+
 def test_components_join_long_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(30, 31)], "a long, b long")
     groups = {r.id: r.group for r in near_duplicates.connected(links).collect()}
