@@ -1,4 +1,4 @@
-"""Sets of hashes of a fixed size, small enough for every task.
+"""Sets of hashes of a limited size, small enough for every task.
 
 A set knows only the slot that a hash falls into. It never misses a member, but may take another hash for one, and more
 often so the fuller it is. Operators therefore use it to leave work out early, not to decide.
@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Slots of a set, as a power of two: 8 MB.
+#: Most slots of a set, as a power of two: 8 MB.
 SET_BITS = 26
+#: A set of few members is made smaller as long as it has so many slots for each, so that it travels lighter.
+SLOTS_PER_MEMBER = 256
 
 
 def in_set(members: np.ndarray, hashes: np.ndarray, bits: int = 64) -> np.ndarray:
     """Which hashes of so many bits may be members."""
-    slots = hashes >> np.uint64(max(0, bits - SET_BITS))
+    slots = (hashes >> np.uint64(max(0, bits - SET_BITS))) & np.uint64(64 * len(members) - 1)
     return (members[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -30,6 +32,10 @@ def hash_set(rows: DataFrame, column: str, bits: int = 64) -> np.ndarray:
     words = rows.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("slots")).toArrow()
     members = np.zeros(1 << (SET_BITS - 6), dtype=np.uint64)
     members[words["word"].to_numpy()] = words["slots"].to_numpy().view(np.uint64)
+    held = int(np.bitwise_count(members).sum())
+    while len(members) > 1 and 32 * len(members) >= SLOTS_PER_MEMBER * held:
+        half = len(members) // 2
+        members = members[:half] | members[half:]
     return members
 
 

@@ -5,12 +5,11 @@ Likely copies count as one document there, so a text does not lose weight agains
 Improved consistent weighted sampling draws runs such that two documents draw the same one with a probability equal
 to their weighted Jaccard similarity. Documents that agree on all draws of a band meet in a bucket.
 
-Buckets can be huge, so they are not expanded into pairs. First each bucket compares its most central text with all
-others; the exact similarity of the texts decides. Texts that similarities connect are one group from then on, and only
-texts of different groups still need comparing. Small buckets then compare all of those. In large ones one text outside
-the largest group meets all others, and twice as many draws split the bucket for the next round, in which more similar texts stay together.
-That joins most groups with few comparisons. What is left of the large buckets is then compared in full: summaries of a
-few numbers rule out the pairs that cannot be similar enough, and the texts of all others decide.
+Buckets can be huge, so they are not expanded into pairs of texts. First each bucket compares its most central text with
+all others; the exact similarity of the texts decides. Texts that similarities connect are one group from then on, and only
+texts of different groups still need comparing. While that joins many texts, one text outside the largest group of each
+large bucket meets all others next. Then all texts of different groups that share a bucket are compared, whatever the
+bucket's size: summaries of a few numbers rule out the pairs that cannot be similar enough, and the texts of all others decide.
 """
 
 from __future__ import annotations
@@ -30,8 +29,10 @@ from draftlens.llm.words import mixed, shingle_hashes, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 3
-#: Buckets of so few texts compare all of them; in larger ones one text in each round meets all others.
+#: Only in buckets of more texts it saves work to join further groups before all that is left is compared.
 SMALL_BUCKET = 16
+#: Central texts go on meeting all others while a round joins one in so many of the texts that it looks at.
+WORTHWHILE = 100
 #: Document frequencies are counted in so many slots. A slot's share of foreign shingles is their number per document
 #: over the slots, at any corpus size: only shingles in more than about 0.2 % of all documents stand out.
 SLOT_BITS = 18
@@ -186,39 +187,29 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least:
         compare, "a long, b long")
 
 
-def bucket_entries(signatures: DataFrame, level: int) -> DataFrame:
-    """key and bucket of every text: one bucket per band, of texts that agree on ``level`` bands in a row."""
-    bands = F.transform(F.sequence(F.lit(1), F.lit(BANDS)),
-                        lambda i: F.xxhash64(F.lit(level), F.slice(F.concat("bands", "bands"), i, level)))
-    return signatures.select("key", F.explode(bands).alias("bucket")).distinct()
-
-
-def open_buckets(signatures: DataFrame, groups: DataFrame, level: int) -> DataFrame:
-    """key, bucket, group, n and met for the members of buckets that hold several groups.
+def open_buckets(signatures: DataFrame, groups: DataFrame) -> DataFrame:
+    """key, bucket, group, n and met for the members of buckets that hold several groups. Each band has its buckets.
 
     ``n`` is the size of the bucket, ``met`` in how many buckets' places the text meets others. The text that copies
     were made from is like more of them than they are like each other, so it meets most.
     """
-    members = bucket_entries(signatures, level).join(groups, "key")
+    members = signatures.join(groups, "key").select("key", "group", F.explode("bands").alias("bucket"))
     several = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
     members = members.join(several.where("low < high").select("bucket", "n"), "bucket")
     return written(members.withColumn("met", F.sum("n").over(Window.partitionBy("key"))), "buckets")
 
 
-def open_pairs(buckets: DataFrame, first: bool) -> DataFrame:
-    """Pairs (a, b) of different groups to compare in each bucket, in proportion to its members."""
-    lead = buckets.groupBy("bucket").agg(F.max(F.struct("met", F.xxhash64("key"), "group")).alias("top"))
-    led = buckets.join(lead.select("bucket", F.col("top.group").alias("lead")), "bucket")
-    # At first the most central text leads. Later those outside its group have most left to compare.
-    outside = F.lit(0) if first else (F.col("group") == F.col("lead")).cast("int")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(outside, F.desc("met"), F.desc(F.xxhash64("key"))))
-    ranked = led.withColumn("rank", rank).where(F.col("rank") <= SMALL_BUCKET)
-    most = F.lit(1) if first else F.when(F.col("n") <= SMALL_BUCKET, SMALL_BUCKET).otherwise(1)
-    centres = ranked.where(F.col("rank") <= most).select("bucket", F.col("key").alias("centre"), F.col("group").alias("own"))
-    # With few members all are centres, and each pair would come twice.
-    a, b = (F.when(F.col("n") <= SMALL_BUCKET, f("centre", "key")).otherwise(F.col(c))
-            for f, c in ((F.least, "centre"), (F.greatest, "key")))
-    return buckets.join(centres, "bucket").where("group != own").select(a.alias("a"), b.alias("b")).distinct()
+def central_pairs(buckets: DataFrame, first: bool) -> DataFrame:
+    """Pairs (a, b) of one text in each bucket with all texts of other groups there."""
+    def most_central(members: DataFrame) -> DataFrame:
+        top = F.max(F.struct("met", F.xxhash64("key"), "key", "group")).alias("top")
+        return members.groupBy("bucket").agg(top).select("bucket", F.col("top.key").alias("centre"), F.col("top.group").alias("own"))
+
+    centres = most_central(buckets)
+    if not first:
+        # Its group has met the others already. Those outside it have most left to compare.
+        centres = most_central(buckets.join(centres, "bucket").where("group != own").select(*buckets.columns))
+    return buckets.join(centres, "bucket").where("group != own").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
 
 
 def summaries(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -318,31 +309,25 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
                      .mapInArrow(sign, "key long, digest binary, bands array<long>"), "signatures")
     firsts = written(signed.groupBy("digest").agg(F.min("key").alias("key"), F.min_by("bands", "key").alias("bands")), "texts")
     groups = written(firsts.select("key", F.col("key").alias("group")).distinct(), "groups")
-    signatures, texts, first, level = firsts.select("key", "bands"), None, True, 1
-    while level <= BANDS:
-        buckets = open_buckets(signatures, groups, level)
-        if buckets.isEmpty():
-            break
-        if texts is None:
-            members = hash_set(buckets.select(F.xxhash64("key").alias("code")), "code")
-            texts = written(only_members(keyed.withColumn("code", F.xxhash64("key")), "code", members), "candidates")
-        pairs = written(open_pairs(buckets, first), "pairs")
-        found = written(similar_pairs(pairs, texts, rarity, least), "similar")
+    signatures = firsts.select("key", "bands")
+    buckets = open_buckets(signatures, groups)
+    if not buckets.isEmpty():
+        members = hash_set(buckets.select(F.xxhash64("key").alias("code")), "code")
+        texts = written(only_members(keyed.withColumn("code", F.xxhash64("key")), "code", members), "candidates")
+        pairs, more = central_pairs(buckets, first=True), True
+        while more:
+            found = written(similar_pairs(written(pairs, "pairs"), texts, rarity, least), "similar")
+            links = found.count()
+            if links:
+                groups = merged_groups(groups, found)
+                more = links * WORTHWHILE >= buckets.count()
+                buckets = open_buckets(signatures, groups)
+                pairs = central_pairs(buckets.where(F.col("n") > SMALL_BUCKET), first=False)
+            else:
+                more = False
+        found = written(similar_pairs(written(remaining_pairs(buckets, texts, rarity, least), "pairs"), texts, rarity, least), "similar")
         if not found.isEmpty():
             groups = merged_groups(groups, found)
-        if first:
-            first = False
-            continue
-        large = buckets.where(F.col("n") > SMALL_BUCKET).select("key").distinct()
-        signatures, level = signatures.join(large, "key", "left_semi"), level * 2
-
-    if texts is not None:
-        left = open_buckets(firsts.select("key", "bands"), groups, 1).where(F.col("n") > SMALL_BUCKET)
-        if not left.isEmpty():
-            pairs = written(remaining_pairs(left, texts, rarity, least), "pairs")
-            found = written(similar_pairs(pairs, texts, rarity, least), "similar")
-            if not found.isEmpty():
-                groups = merged_groups(groups, found)
 
     named = signed.select("key", "digest").join(firsts.select("digest", F.col("key").alias("first")), "digest")
     named = named.join(groups.select(F.col("key").alias("first"), "group"), "first")

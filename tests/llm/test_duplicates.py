@@ -3,6 +3,7 @@
 import numpy as np
 
 from draftlens.llm import near_duplicates, repeats
+from draftlens.llm.hash_sets import hash_set, in_set
 
 
 def words(seed, n):
@@ -96,6 +97,14 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert groups == {i: i - i % 2 for i in range(120)}
 
 
+def test_no_task_gets_more_than_a_small_set_needs(spark):
+    """Sets of few members travel to every task again and again, so they must not take the room of large ones."""
+    codes = np.random.default_rng(5).integers(-2**63, 2**63 - 1, 1000)
+    members = hash_set(spark.createDataFrame([(int(c),) for c in codes], "code long"), "code")
+    assert members.nbytes <= 2**17 and in_set(members, codes.view(np.uint64)).all()
+    assert in_set(members, np.random.default_rng(6).integers(0, 2**63, 100_000, dtype=np.uint64) * 2).mean() < 0.01
+
+
 def test_components_join_long_chains(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(30, 31)], "a long, b long")
     groups = {r.id: r.group for r in near_duplicates.connected(links).collect()}
