@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.llm.tables import corpus_table, written
-from draftlens.llm.tokens import ranks_path, tokenizer_memo
+from draftlens.llm.tokens import ranks_path, read_ranks, tokenizer_memo
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
@@ -31,6 +31,8 @@ END_OF_DOCUMENT = 2
 SLICE_ROWS = 100_000
 MIN_SLICES = 256
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Ids travel as bytes of this type, which holds every id of a vocabulary of up to 65,536 tokens, or else of the other.
+SHORT_IDS, LONG_IDS = "<u2", "<u4"
 
 
 @dataclass(frozen=True)
@@ -130,9 +132,14 @@ def _cut(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
         start, end = end, end + capacity
 
 
+def id_type(ranks_file: str | None = None) -> str:
+    """The shortest type that holds all ids of a vocabulary."""
+    return SHORT_IDS if max(read_ranks(ranks_path(ranks_file)).values(), default=0) < 2**16 else LONG_IDS
+
+
 def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
-                     with_ids: bool = False) -> DataFrame:
-    """One row per piece of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
+                     ids_as: str | None = None) -> DataFrame:
+    """One row per piece of each document: doc_id, piece, start, length, ids_crc32 and, if a type is given, ids as its bytes.
 
     A document is its ids and an end mark; a null text counts as empty. Repeated rows are packed as often as they
     occur, and a null doc_id is kept. Columns other than doc_id and text are ignored.
@@ -148,20 +155,19 @@ def tokenized_pieces(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str
                     ids = np.frombuffer(memo.encode(text or "") + end_mark, dtype="<u4")
                     for piece, (start, own) in enumerate(_cut(ids, capacity)):
                         rows.append((doc_id, piece, start, len(own), zlib.crc32(own)))
-                        if with_ids:
-                            arrays.append(own)
+                        if ids_as:
+                            arrays.append(own.astype(ids_as).tobytes())
                 if not rows:
                     continue
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 columns = [pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if with_ids:
-                    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(arrays).astype(np.int32)))
+                if ids_as:
+                    columns.append(pa.array(arrays, pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = PIECE_SCHEMA + (", ids array<int>" if with_ids else "")
+    schema = PIECE_SCHEMA + (", ids binary" if ids_as else "")
     return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(pieces, schema)
 
 
@@ -219,18 +225,28 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None,
-                   with_ids: bool = False) -> DataFrame:
+                   ids_as: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences. An empty table gives an empty result."""
-    return place_pieces(written(tokenized_pieces(docs, capacity, ranks_file, with_ids), "pieces"), capacity)
+    return place_pieces(written(tokenized_pieces(docs, capacity, ranks_file, ids_as), "pieces"), capacity)
 
 
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, ranks_file: str | None = None) -> DataFrame:
     """The training sequences themselves: sequence_id, doc_ids, lengths and the joined ids of their pieces."""
-    placed = pack_documents(docs, capacity, ranks_file, with_ids=True)
+    kind = id_type(ranks_file)
+    placed = pack_documents(docs, capacity, ranks_file, ids_as=kind)
     held = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
-    return placed.groupBy("sequence_id").agg(held.alias("held")).select(
+    joined = placed.groupBy("sequence_id").agg(held.alias("held")).select(
         "sequence_id", F.col("held.doc_id").alias("doc_ids"), F.col("held.length").alias("lengths"),
-        F.flatten("held.ids").alias("ids"))
+        F.col("held.ids").alias("ids"))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [b"".join(pieces) for pieces in batch["ids"].to_pylist()]
+            ends = np.cumsum([0, *map(len, data)], dtype=np.int32) // np.dtype(kind).itemsize
+            ids = np.frombuffer(b"".join(data), dtype=kind).astype(np.int32)
+            yield batch.set_column(3, "ids", pa.ListArray.from_arrays(ends, ids))
+
+    return joined.mapInArrow(unpack, "sequence_id long, doc_ids array<long>, lengths array<long>, ids array<int>")
 
 
 def document_places(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Token ids against the tokenizers library; packing against its own promises."""
 
 import os
+from base64 import b64encode
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,19 @@ def test_sequences_rebuild_the_documents(spark):
     assert [p.start for p in pieces] == np.cumsum([0, *(p.length for p in pieces[:-1])]).tolist()
 
 
+def test_ids_take_no_more_room_than_the_vocabulary_needs(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "word " * 400)], "doc_id long, text string")
+    piece = packing.tokenized_pieces(docs, ids_as=packing.id_type()).first()
+    assert len(piece.ids) == 2 * piece.length
+    assert np.frombuffer(piece.ids, dtype="<u2").tolist() == [*expected_ids("word " * 400), packing.END_OF_DOCUMENT]
+    # A made-up vocabulary with an id that two bytes cannot hold.
+    large = tmp_path / "large.tiktoken"
+    large.write_text("".join(f"{b64encode(bytes([i])).decode()} {i if i != 97 else 70_000}\n" for i in range(256)))
+    assert packing.id_type(str(large)) == "<u4"
+    packed = packing.packed_sequences(docs.limit(1).selectExpr("doc_id", "'abc' AS text"), ranks_file=str(large)).first()
+    assert packed.ids == [70_000, 98, 99, packing.END_OF_DOCUMENT]
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none).count() == 0
