@@ -61,3 +61,17 @@ def test_recent_form_follows_resent_games(spark, data_dir):
     streamed = {r.teamname: r.kills for r in jobs.streamed_recent_form(spark, state).collect()}
     assert streamed == {r.teamname: r.kills for r in form.recent_form(spark, root).collect()}
     assert streamed != {r.teamname: r.kills for r in form.recent_form(spark, str(data_dir / "sf0.01")).collect()}
+
+
+def test_only_replaced_rows_leave_the_stored_table(spark):
+    """Rows without a newer version, or of leagues that no statistic counts, need not meet the updates."""
+    def game(name: str, day: int, league: str = "LCK"):
+        return [(name, *row[1:3], league, *row[4:]) for row in rows(day, float(day))]
+
+    stored = spark.createDataFrame([*game("old", 1), *game("old", 2), *game("old", 2), *game("kept", 5), *game("other", 1),
+                                    *game("minor", 1, "none")], SCHEMA)
+    updates = spark.createDataFrame([*game("old", 3), *game("kept", 5), *game("new", 1), *game("minor", 2)], SCHEMA)
+    new, replaced = jobs._changes(updates, stored, stored.columns)
+    assert sorted((r.gameid, r.participantid) for r in new.collect()) == [
+        (g, p) for g in ("minor", "new", "old") for p in (100, 200)]
+    assert sorted((r.gameid, r.participantid, r.kills) for r in replaced.collect()) == [("old", 100, 2.0), ("old", 200, 2.0)]
