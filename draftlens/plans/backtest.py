@@ -37,7 +37,7 @@ def replay(spark: SparkSession, rows: DataFrame, out: str, params: dict | None =
     tasks, before, wins = [], 0, 0
 
     def score(month: str, train_rows: int) -> str:
-        train = rows.where(F.col("month") < month).coalesce(mo.training_partitions(train_rows))
+        train = rows.where(F.col("month") < month).coalesce(mo.training_partitions(train_rows, spark.sparkContext.defaultParallelism))
         fitted = mo.fit("random_forest", params or BASE_PARAMS["random_forest"], train)
         scored = fitted.score(rows.where(F.col("month") == month)).withColumn("train_rows", F.lit(train_rows).cast("long"))
         scored.select("gameid", "side", "teamname", "month", "train_rows", "result", "p_win").write.parquet(f"{out}/{month}")
