@@ -1,10 +1,12 @@
-"""An export is cut into slices of arrival time in one pass, and no row is lost."""
+"""An export is cut into slices of arrival time in one pass, and merging the slices loses no row."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from draftlens.session import work_path
+from draftlens.streaming import jobs
+from draftlens.streaming.keyed_table import read_keyed
 from draftlens.streaming.slices import arrival_cuts, read_slice, write_slices
 
 
@@ -21,3 +23,19 @@ def test_slices_follow_arrival_and_hold_every_row(spark):
     slices = [sorted(r.kills for r in read_slice(spark, path, n).collect()) for n in range(len(cuts) + 1)]
     assert len(slices) == 3 and all(slices) and sum(slices, []) == list(range(30))
     assert read_slice(spark, path, 0).columns == rows.columns
+
+
+def test_merging_slices_reads_the_export_once_for_all_of_them(spark):
+    """The export is scanned for the cuts and for the slices, however many slices there are."""
+    seen = spark.sparkContext.accumulator(0)
+    rows = made_up_rows(spark)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = work_path(spark, "keyed-slices")
+    jobs.upsert_batches(spark, rows.mapInArrow(count, rows.schema), table, 6)
+    assert seen.value == 2 * 30
+    assert sorted(r.kills for r in read_keyed(spark, table).collect()) == list(range(20, 30))
